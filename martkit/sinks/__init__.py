@@ -1,0 +1,164 @@
+"""Writers: named views, whole-table replacement, partitioned tables, file exports and table
+statistics.
+
+Tables are parquet folders in shared storage. A job that rewrites a table it also reads first
+writes the new state to a staging folder of its own and then replaces the target from there,
+so the target is never overwritten while it is being read.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """A parquet table exists when its folder holds a committed write."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS") or (
+        path_exists(spark, path) and _has_data_files(spark, path))
+
+
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        name = it.next().getPath().getName()
+        if name.endswith(".parquet"):
+            return True
+    return False
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this process created in the current run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+def materialize_view(df: DataFrame, name: str, aliases: Sequence[str] = ()) -> DataFrame:
+    """Publish a query under a session view name; each alias (e.g. ``fct_mrr`` for
+    ``fct_mrr_v2``) points at the same plan, so readers of the alias get the latest version."""
+    df.createOrReplaceTempView(name)
+    for alias in aliases:
+        df.createOrReplaceTempView(alias)
+    return df
+
+
+def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                      mode: str = "overwrite") -> DataFrame:
+    """Create or fully replace the parquet table at ``path`` and return it read back.
+
+    The new state is written to a staging folder first and the target replaced from there, so
+    a plan that reads the target can rewrite it, and a failed write leaves either the old table
+    or an empty one, never a mix. The staging folder is removed afterwards."""
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
+    staged = spark.read.parquet(staging)
+    out = staged.write.mode(mode)
+    if partition_by:
+        out = out.partitionBy(*partition_by)
+    out.parquet(path)
+    _remove_own(spark, staging)
+    return spark.read.parquet(path)
+
+
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite); other
+    partitions are left untouched."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def partitioned_write(df: DataFrame, path: str, partition_col: str, sort_by: Sequence[str] = (),
+                      cluster_by: Sequence[str] = (), grain: str = "day", max_records_per_file: int = 5_000_000,
+                      mode: str = "overwrite") -> None:
+    """Write a table partitioned by day or month of ``partition_col`` with rows ordered inside.
+
+    Rows are hash-distributed by the partition value so each task writes few partitions and a
+    partition gets few files; ``maxRecordsPerFile`` splits a very large partition (a hot day)
+    into bounded files instead of one huge task output. Rows are sorted within each task by the
+    partition value, then ``cluster_by`` and ``sort_by``, so each file is ordered and its min/max
+    statistics prune well."""
+    if grain == "month":
+        part = F.trunc(F.col(partition_col), "month")
+    else:
+        part = F.col(partition_col)
+    name = partition_col
+    out = df.withColumn(name, part) if grain == "month" else df
+    ordered = (out.repartition(name)
+               .sortWithinPartitions(name, *cluster_by, *sort_by))
+    (ordered.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(name).parquet(path))
+
+
+def file_export(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> str:
+    """Write a result as parquet, CSV (with header) or JSON lines, replacing an earlier export."""
+    out = df.coalesce(1) if single_file else df
+    writer = out.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown export format {fmt}")
+    return path
+
+
+def table_stats(spark: SparkSession, tables: dict[str, str], analyze: bool = True) -> DataFrame:
+    """Row count, column count and number of data files per parquet table.
+
+    Counts come from one aggregate per table over ``_metadata.file_path``; with ``analyze`` the
+    optimizer's statistics are computed too (``ANALYZE TABLE ... COMPUTE STATISTICS``) through a
+    temporary catalog table over the same files."""
+    parts = []
+    for name, path in tables.items():
+        df = spark.read.parquet(path)
+        ncols = len(df.columns)
+        parts.append(df.select(F.col("_metadata.file_path").alias("_f"))
+                     .agg(F.count("*").alias("row_count"), F.count_distinct("_f").alias("file_count"))
+                     .select(F.lit(name).alias("table_name"), "row_count", F.lit(ncols).alias("column_count"),
+                             "file_count"))
+        if analyze:
+            compute_statistics(spark, path)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compute_statistics(spark: SparkSession, path: str) -> dict:
+    """Compute optimizer statistics for the parquet folder at ``path`` and return them."""
+    name = f"stats_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    try:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Statistics'").collect()
+        return {"statistics": rows[0]["data_type"] if rows else None}
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
