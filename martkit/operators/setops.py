@@ -25,10 +25,11 @@ def table_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
     row with a map-side combine, then the two counts are joined NULL-safely."""
     cols = actual.columns
     a = actual.groupBy(*cols).agg(F.count("*").alias("_a"))
-    e = expected.select(*cols).groupBy(*cols).agg(F.count("*").alias("_e"))
-    cond = [a[c].eqNullSafe(e[c]) for c in cols]
+    e = (expected.select(*[F.col(c).alias(f"_e{i}") for i, c in enumerate(cols)])
+         .groupBy(*[f"_e{i}" for i in range(len(cols))]).agg(F.count("*").alias("_e")))
+    cond = [F.col(c).eqNullSafe(F.col(f"_e{i}")) for i, c in enumerate(cols)]
     j = a.join(e, cond, "full_outer")
-    vals = [F.coalesce(a[c], e[c]).alias(c) for c in cols]
+    vals = [F.coalesce(F.col(c), F.col(f"_e{i}")).alias(c) for i, c in enumerate(cols)]
     diff = F.coalesce(F.col("_a"), F.lit(0)) - F.coalesce(F.col("_e"), F.lit(0))
     return (j.select(*vals, diff.alias("_d")).where(F.col("_d") != 0)
             .select(F.when(F.col("_d") > 0, F.lit("unexpected")).otherwise(F.lit("missing")).alias("side"),
