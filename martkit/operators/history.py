@@ -43,7 +43,8 @@ def _apply(history: DataFrame | None, current: DataFrame, key: list[str], change
     hist_cols = history.columns
     open_rows = history.where(F.col(to_col).isNull())
     closed = history.where(F.col(to_col).isNotNull())
-    o = open_rows.select(*key, *[F.col(c).alias(f"_o_{c}") for c in value_cols], F.col(from_col).alias("_o_from"))
+    tracked = [c for c in value_cols if c in hist_cols]
+    o = open_rows.select(*key, *[F.col(c).alias(f"_o_{c}") for c in tracked], F.col(from_col).alias("_o_from"))
     j = cur.join(o, key, "left")
     is_new = F.col("_o_from").isNull()
     flag = is_new | F.coalesce(changed, F.lit(False))
@@ -60,7 +61,8 @@ def snapshot_check(history: DataFrame | None, current: DataFrame, key: str | Seq
                    check_cols: Sequence[str], updated_at: str | None = None, as_of: str | None = None,
                    from_col: str = "valid_from", to_col: str = "valid_to") -> DataFrame:
     """One run of the check strategy. ``current`` holds one row per key (repeats are refused).
-    The change time is ``updated_at`` when given, else ``as_of``."""
+    The change time is ``updated_at`` when given, else ``as_of``. Columns of ``current`` that
+    the history does not keep (such as ``updated_at``) are only read, not stored."""
     keys = _as_list(key)
     value_cols = [c for c in current.columns if c not in keys]
     diff = None

@@ -543,3 +543,12 @@ PARTITIONED_EVENTS_SQL = "select *, cast(event_at as date) as event_date from ap
 STAMPED_ACCOUNTS_SQL = """
 select *, timestamp '2026-04-01 09:00:00' as last_updated from billing_accounts
 """
+
+
+def truncate_reload(spark: SparkSession, target_path: str, batch: DataFrame) -> DataFrame:
+    """Empty the published table at ``target_path`` and reload it from ``batch``, keeping the
+    table's declared schema and column order (columns matched by name). The reload is staged
+    first, so a failure leaves no mix of old and new rows."""
+    from martkit.operators.incremental import truncate_insert
+    schema = spark.read.parquet(target_path).schema
+    return materialize_table(truncate_insert(schema, batch), target_path)

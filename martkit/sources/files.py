@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def csv_load(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+def csv_load(spark: SparkSession, path: str, schema: str | StructType | None = None,
+             options: dict | None = None) -> DataFrame:
     """Load a headed CSV extract. With a schema the types are fixed; without one they are
-    inferred (an extra pass over the data, so only for exploration). Empty fields read as NULL."""
+    inferred (an extra pass over the data, so only for exploration). Empty fields read as NULL;
+    ``options`` carries format settings such as the timestamp pattern of the extract."""
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
