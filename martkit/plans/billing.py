@@ -496,3 +496,54 @@ select plan_id, plan_code, regexp_full_match(plan_code, '[A-Z]{2,8}_[0-9]{2}') a
     as suffix_is_positive_int
 from billing_plans
 """
+
+
+def stg_invoices(invoices: DataFrame) -> DataFrame:
+    return invoices.select("invoice_id", "subscription_id", F.col("invoice_date").cast("date"),
+                           F.col("amount").cast(MONEY))
+
+
+def build_stg_subscriptions(spark, data_dir):
+    return stg_subscriptions(_feed(spark, data_dir))
+
+
+def build_stg_accounts(spark, data_dir):
+    return stg_accounts(read_raw(spark, data_dir, "billing_accounts"))
+
+
+def build_dim_plans(spark, data_dir):
+    return stg_plans(read_raw(spark, data_dir, "billing_plans"))
+
+
+def build_stg_invoices(spark, data_dir):
+    return stg_invoices(read_raw(spark, data_dir, "billing_invoices"))
+
+
+def build_mrr_basis(spark, data_dir, as_of="2026-03-31 23:59:59.999999"):
+    basis = mrr_basis(subscriptions_as_of(_feed(spark, data_dir), as_of), read_raw(spark, data_dir, "billing_plans"))
+    return basis.select("subscription_id", "account_id", "plan_id", "plan_tier", "subscription_status",
+                        "monthly_amount", "updated_at", "contributes_to_committed_mrr", "contributes_to_active_mrr")
+
+
+def build_fct_mrr_v2(spark, data_dir, as_of="2026-03-31 23:59:59.999999"):
+    basis = mrr_basis(subscriptions_as_of(_feed(spark, data_dir), as_of), read_raw(spark, data_dir, "billing_plans"))
+    return fct_mrr_v2(basis, as_of[:10])
+
+
+STG_SUBSCRIPTIONS_SQL = """
+select subscription_id, account_id, plan_id, lower(status) as subscription_status, started_at,
+       try_cast(nullif(trim(cancelled_at, ' '), '') as date) as cancelled_at, monthly_amount, updated_at, loaded_at
+from subscription_feed
+"""
+
+FCT_MRR_V2_SQL = """
+with s as (select * from subscription_feed where updated_at <= timestamp '2026-03-31 23:59:59.999999'
+           qualify row_number() over (partition by subscription_id order by updated_at desc) = 1)
+select date '2026-03-31' as metric_date, plan_id,
+  count(*) filter (where lower(status) in ('active', 'trialing')) as committed_subscription_count,
+  count(*) filter (where lower(status) = 'active') as active_subscription_count,
+  cast(sum(case when lower(status) in ('active', 'trialing') then monthly_amount else 0 end) as decimal(18,2))
+    as committed_mrr,
+  cast(sum(case when lower(status) = 'active' then monthly_amount else 0 end) as decimal(18,2)) as active_mrr
+from s group by plan_id
+"""

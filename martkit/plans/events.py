@@ -487,3 +487,58 @@ from d
 LATEST_DAYS_SQL = """
 select * from (""" + EVENTS_DAILY_SQL + """) order by event_date desc limit 7
 """
+
+
+def user_sessions(events: DataFrame, event_name: str | None = None) -> DataFrame:
+    """Per filled client session and user: start, end, start date and number of events,
+    optionally for one cleaned event name only (e.g. page views). NULL keys group together."""
+    ev = events if event_name is None else events.where(clean_lower("event_name") == F.lit(event_name))
+    ev = unique_events(ev, ["user_id", "event_at", "session_id"])
+    return (ev.groupBy(fill_session_id().alias("session_id"), "user_id")
+            .agg(F.min("event_at").alias("session_started_at"), F.max("event_at").alias("session_ended_at"),
+                 F.count("*").alias("event_count"))
+            .withColumn("session_date", F.to_date("session_started_at")))
+
+
+def gap_session_table(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per user and gap session: first event, last event and number of events."""
+    from martkit.operators.sessions import gap_sessions
+    ev = unique_events(events, ["user_id", "event_at"])
+    return gap_sessions(sessionize(ev, gap_seconds=gap_minutes * 60)).select(
+        "user_id", "session_start", "session_end", "event_count")
+
+
+def stg_users(users: DataFrame) -> DataFrame:
+    return users.select("user_id", F.col("signup_at").cast("timestamp_ntz"), clean_upper("country_code").alias("country_code"))
+
+
+def build_user_page_view_sessions(spark, data_dir):
+    return user_sessions(_events(spark, data_dir), "page_view")
+
+
+def build_gap_sessions(spark, data_dir):
+    return gap_session_table(_events(spark, data_dir))
+
+
+def build_stg_users(spark, data_dir):
+    return stg_users(read_raw(spark, data_dir, "app_users"))
+
+
+USER_PAGE_VIEW_SESSIONS_SQL = """
+with u as (select * from app_events where lower(trim(event_name, ' ')) = 'page_view'
+           qualify row_number() over (partition by event_id order by event_ingested_at) = 1)
+select coalesce(session_id, 'missing_session_' || cast(user_id as varchar)) as session_id, user_id,
+       min(event_at) as session_started_at, max(event_at) as session_ended_at, count(*) as event_count,
+       cast(min(event_at) as date) as session_date
+from u group by 1, 2
+"""
+
+GAP_SESSIONS_SQL = """
+with s as (""" + SESSIONIZE_SQL + """)
+select user_id, min(event_at) as session_start, max(event_at) as session_end, count(*) as event_count
+from s group by user_id, session_number
+"""
+
+STG_USERS_SQL = """
+select user_id, signup_at, upper(trim(country_code, ' ')) as country_code from app_users
+"""

@@ -346,3 +346,23 @@ from (select * from shop_orders
       qualify row_number() over (partition by order_id order by updated_at desc) = 1)
 where order_date between date '2026-01-01' and date '2026-01-31'
 """
+
+
+def build_stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order versions (one row per raw row)."""
+    return stg_orders(read_raw(spark, data_dir, "shop_orders"))
+
+
+def build_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dim_customers(read_raw(spark, data_dir, "shop_customers"))
+
+
+STG_ORDERS_SQL = """
+select order_id, customer_id, order_date, lower(status) as order_status, total_amount, updated_at from shop_orders
+"""
+
+DIM_CUSTOMERS_SQL = """
+select customer_id, first_name, last_name, lower(trim(customer_segment, ' ')) as customer_segment, signup_date,
+       upper(trim(country_code, ' ')) as country_code
+from shop_customers
+"""
