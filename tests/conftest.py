@@ -1,7 +1,10 @@
 import os
+import sys
 
 import pytest
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 from martkit.session import build_session
 
 
@@ -25,5 +28,4 @@ def sf(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
