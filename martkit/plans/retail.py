@@ -42,11 +42,15 @@ def stg_orders(orders: DataFrame) -> DataFrame:
 
 
 def stg_order_items(lines: DataFrame) -> DataFrame:
-    """One row per order_item_id (repeated loads are identical copies), typed."""
-    return one_per_key(lines.select(
+    """One row per order_item_id (repeated loads are identical copies), typed.
+
+    Copies of a line share its order, so the lines are hash-distributed by ``order_id`` once and
+    deduplicated inside those partitions; the join to orders and the per-order aggregation that
+    follow reuse the same distribution instead of shuffling again."""
+    typed = lines.select(
         F.col("order_item_id").cast("bigint"), F.col("order_id").cast("bigint"),
-        F.col("product_id").cast("bigint"), F.col("quantity").cast("int"),
-        F.col("unit_price").cast(MONEY)), "order_item_id")
+        F.col("product_id").cast("bigint"), F.col("quantity").cast("int"), F.col("unit_price").cast(MONEY))
+    return typed.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
 
 
 def stg_products(products: DataFrame) -> DataFrame:
@@ -75,14 +79,17 @@ def line_amount(quantity: str = "quantity", unit_price: str = "unit_price") -> F
 # ---------------------------------------------------------------------------------------------
 
 def order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Line-level fact: deduplicated lines inner-joined to current orders and to products.
+    """Line-level fact: deduplicated lines inner-joined to products and to current orders.
 
-    Lines whose order or product does not exist drop out; zero and negative quantities stay."""
+    Lines whose order or product does not exist drop out; zero and negative quantities stay.
+    The product catalogue is joined first (the optimizer broadcasts it while its measured size
+    allows), so the order join comes last and everything downstream that groups by order keeps
+    its hash distribution by ``order_id``."""
     items = stg_order_items(lines)
-    cur = current_orders(orders).select(
+    cur = current_orders(orders.select("order_id", "customer_id", "order_date", "status", "updated_at")).select(
         "order_id", "customer_id", "order_date", F.lower("status").alias("order_status"))
     prods = stg_products(products).select("product_id", "category_name")
-    return (items.join(cur, "order_id").join(prods, "product_id")
+    return (items.join(prods, "product_id").join(cur, "order_id")
             .select("order_item_id", "order_id", "customer_id", "order_date", "order_status",
                     "product_id", "category_name", "quantity", "unit_price",
                     line_amount().alias("line_amount")))

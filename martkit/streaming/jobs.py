@@ -100,15 +100,29 @@ def read_event_table(spark: SparkSession, target_path: str) -> DataFrame:
 
 def stream_daily_counts(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Event counts per day and cleaned event name (NULL and empty names are groups of their
-    own), each event_id counted once. Each batch adds the counts of its new events as its own
-    partition of partial counts; ``daily_counts`` sums them."""
+    own): the number of distinct event ids in each group. Each batch records the (date, name,
+    event id) triples it sees for the first time and adds their counts as its own partition of
+    partial counts; ``daily_counts`` sums them."""
     spark = stream.sparkSession
+    seen_path = f"{root}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_unique_events(spark, batch, batch_id, f"{root}/seen", ["event_at", "event_name"])
-        part = (fresh.groupBy("event_date", clean_lower("event_name").alias("event_name"))
-                .agg(F.count("*").alias("event_count")))
+        triples = (batch.select(F.to_date("event_at").alias("event_date"), clean_lower("event_name").alias("event_name"),
+                                "event_id").distinct().cache())
+        dates = _batch_dates(triples)
+        if table_exists(spark, seen_path) and dates:
+            seen = (spark.read.parquet(seen_path)
+                    .where(F.col("event_date").isin(dates) & (F.col("batch_id") != F.lit(batch_id)))
+                    .select(*[F.col(c).alias(f"_s_{c}") for c in ("event_date", "event_name", "event_id")]))
+            cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in ("event_date", "event_name", "event_id")]
+            fresh = triples.join(seen, cond, "left_anti")
+        else:
+            fresh = triples
+        _write_batch(fresh, seen_path, batch_id, ("event_date", "batch_id"))
+        part = (spark.read.parquet(seen_path).where(F.col("event_date").isin(dates) & (F.col("batch_id") == batch_id))
+                .groupBy("event_date", "event_name").agg(F.count("*").alias("event_count")))
         _write_batch(part, f"{root}/partial_counts", batch_id)
+        triples.unpersist()
 
     return run_available(stream, handle, checkpoint)
 
