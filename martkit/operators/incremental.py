@@ -138,3 +138,16 @@ def split_by_age(df: DataFrame, date_col: str, as_of: str, keep_days: int) -> tu
     """Rows still kept in detail (``date >= as_of - keep_days``) and rows that have expired."""
     cutoff = F.date_sub(F.lit(as_of).cast("date"), keep_days)
     return df.where(F.col(date_col) >= cutoff), df.where(F.col(date_col) < cutoff)
+
+
+def incremental_by_cursor(target: DataFrame | None, source: DataFrame, cursor_col: str, key: str | Sequence[str],
+                          lookback=None, fallback: str = "1900-01-01 00:00:00") -> DataFrame:
+    """Next state of a target loaded by cursor: read source rows whose ``cursor_col`` is at or
+    after the target's newest value minus ``lookback`` (an interval expression such as
+    ``"INTERVAL 2 HOURS"``, or None) and upsert them by ``key``. A missing or empty target falls
+    back to ``fallback``, i.e. a full build."""
+    cursor = read_cursor(target, cursor_col, fallback)
+    if lookback is not None:
+        cursor = cursor - F.expr(lookback)
+    batch = source.where(F.col(cursor_col) >= cursor)
+    return batch if target is None else merge_upsert(target, batch, key)

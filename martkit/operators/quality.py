@@ -76,14 +76,16 @@ def check_not_future(df: DataFrame, col: str, as_of: str) -> DataFrame:
 
 @dataclass
 class Check:
-    """One configured test: a function producing failing rows, how to count them and how severe
-    a failure is. ``warn_if`` / ``error_if`` are thresholds on the failure count."""
+    """One configured test: its failing rows, how to count them (``fail_calc``, default the row
+    count), an optional ``where`` filter applied to the failing rows first, and how severe a
+    failure is. ``warn_if`` / ``error_if`` are thresholds on the failure count."""
     name: str
     failing_rows: DataFrame
     severity: str = "error"
     fail_calc: Column | None = None
     warn_if: int = 0
     error_if: int = 0
+    where: Column | None = None
     meta: dict = field(default_factory=dict)
 
 
@@ -99,7 +101,8 @@ def quality_report(checks: Sequence[Check]) -> DataFrame:
         calc = chk.fail_calc if chk.fail_calc is not None else F.count(F.lit(1))
         sev = "warn" if chk.severity == "warn" else "error"
         failures = F.coalesce(calc.cast("bigint"), F.lit(0).cast("bigint"))
-        parts.append(chk.failing_rows.agg(failures.alias("failures")).select(
+        rows = chk.failing_rows if chk.where is None else chk.failing_rows.where(chk.where)
+        parts.append(rows.agg(failures.alias("failures")).select(
             F.lit(chk.name).alias("test_name"), "failures", F.lit(sev).alias("_sev"),
             F.lit(chk.warn_if).alias("_warn_if"), F.lit(chk.error_if).alias("_error_if")))
     out = parts[0]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,18 @@ def distinct_keys(df: DataFrame, key: str | Sequence[str], as_of: str | None = N
         nn = F.col(k).isNotNull() if nn is None else nn & F.col(k).isNotNull()
     out = df.select(*keys).where(nn).distinct()
     return out if as_of is None else out.withColumn(stamp_column, F.lit(as_of).cast("date"))
+
+
+def seed_lookup(df: DataFrame, seed: DataFrame, on: str, seed_key: str, mapped: dict[str, str],
+                fallback: dict[str, Column] | None = None) -> DataFrame:
+    """Map raw values to canonical ones through a small lookup (a seed), matching the stored
+    value exactly. ``mapped`` names the seed columns to bring in (seed column -> output column);
+    unmatched rows get ``fallback[output]`` when given, else NULL. Seeds are small by definition,
+    so the lookup is broadcast."""
+    cols = [F.col(seed_key).alias("_seed_key")] + [F.col(c).alias(f"_seed_{c}") for c in mapped]
+    joined = df.join(F.broadcast(seed.select(*cols)), df[on] == F.col("_seed_key"), "left")
+    fallback = fallback or {}
+    out = [F.col(c) for c in df.columns if c not in mapped.values()]
+    for c, name in mapped.items():
+        out.append(F.coalesce(F.col(f"_seed_{c}"), fallback.get(name, F.lit(None))).alias(name))
+    return joined.select(*out)

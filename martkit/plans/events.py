@@ -112,11 +112,13 @@ def sessions_by_user_country(sessions: DataFrame, users: DataFrame) -> DataFrame
             .agg(F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users")))
 
 
-def daily_event_counts(events: DataFrame) -> DataFrame:
-    """Events per date, user and filled client session (NULL keys group together)."""
-    ev = unique_events(events, ["user_id", "event_at", "session_id"])
-    return (ev.groupBy(F.to_date("event_at").alias("event_date"), "user_id",
-                       fill_session_id().alias("session_id"))
+def daily_event_counts(events: DataFrame, by: str = "user_session") -> DataFrame:
+    """Events per date and either user and filled client session (``by="user_session"``) or
+    cleaned event name (``by="event_name"``); each event once, NULL keys group together."""
+    ev = unique_events(events, ["user_id", "event_at", "session_id", "event_name"])
+    keys = ([F.col("user_id"), fill_session_id().alias("session_id")] if by == "user_session"
+            else [clean_lower("event_name").alias("event_name")])
+    return (ev.groupBy(F.to_date("event_at").alias("event_date"), *keys)
             .agg(F.count("*").alias("event_count")))
 
 
