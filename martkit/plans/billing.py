@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from martkit.functions import MONEY, clean_lower, is_positive_int, is_valid_plan_code, month_start, register_sql_functions
 from martkit.operators.dedup import latest_per_key, one_per_key
+from martkit.operators.ordered import neighbour_values, running_aggregate
 from martkit.operators.temporal import daily_state, point_in_time_join, state_as_of, version_intervals
 from martkit.sources.tables import read_raw
 
@@ -130,18 +131,19 @@ def fct_mrr_v2(basis: DataFrame, as_of_date: str) -> DataFrame:
 def subscription_changes(feed: DataFrame) -> DataFrame:
     """One row per version with the previous status and plan, its active MRR and the change
     from the previous version (0 before the first). Per subscription the deltas sum to the last
-    version's active MRR."""
+    version's active MRR. The previous version is found per (subscription, day) with a daily
+    summary carrying it across days, so a subscription with a huge history is still split."""
     v = subscription_versions(feed.select("subscription_id", "account_id", "plan_id", "status",
                                           "monthly_amount", "updated_at"))
-    w = Window.partitionBy("subscription_id").orderBy("changed_at")
-    return (v.select("subscription_id", "account_id", F.col("updated_at").alias("changed_at"),
-                     F.lower("status").alias("status"), "plan_id", active_mrr().alias("active_mrr"))
-            .select("subscription_id", "account_id", "changed_at", "status",
-                    F.lag("status").over(w).alias("previous_status"), "plan_id",
-                    F.lag("plan_id").over(w).alias("previous_plan_id"), "active_mrr",
-                    (F.col("active_mrr") - F.coalesce(F.lag("active_mrr").over(w), _zero()))
-                    .cast(MONEY).alias("mrr_delta"),
-                    (F.col("status") == F.lit("active")).alias("is_active")))
+    v = v.select("subscription_id", "account_id", F.col("updated_at").alias("changed_at"),
+                 F.lower("status").alias("status"), "plan_id", active_mrr().alias("active_mrr"))
+    v = neighbour_values(v, "subscription_id", "changed_at", ["status", "plan_id", "active_mrr"], "previous",
+                         prefix="previous_")
+    return v.select("subscription_id", "account_id", "changed_at", "status", "previous_status", "plan_id",
+                    "previous_plan_id", "active_mrr",
+                    (F.col("active_mrr") - F.coalesce(F.col("previous_active_mrr"), _zero())).cast(MONEY)
+                    .alias("mrr_delta"),
+                    (F.col("status") == F.lit("active")).alias("is_active"))
 
 
 def subscription_daily(changes: DataFrame) -> DataFrame:
@@ -160,11 +162,11 @@ def mrr_movements(changes: DataFrame) -> DataFrame:
 
     A rise from 0 is *new* the first time the subscription ever pays and *reactivation* after;
     a fall to 0 is churn. The five parts add up to the net change."""
-    w = Window.partitionBy("subscription_id").orderBy("changed_at")
-    prev = F.coalesce(F.lag("active_mrr").over(w), _zero())
-    ever = F.coalesce(F.max("active_mrr").over(w.rowsBetween(Window.unboundedPreceding, -1)), _zero())
-    m = changes.select("changed_at", F.col("active_mrr").alias("new"), prev.alias("prev"),
-                       (ever > _zero()).alias("paid_before"), "mrr_delta")
+    history = running_aggregate(changes, "subscription_id", "changed_at", "active_mrr", "_ever", "max",
+                                include_current=False)
+    m = history.select("changed_at", F.col("active_mrr").alias("new"),
+                       (F.col("active_mrr") - F.col("mrr_delta")).alias("prev"),
+                       (F.coalesce(F.col("_ever"), _zero()) > _zero()).alias("paid_before"), "mrr_delta")
     new, prv, d = F.col("new"), F.col("prev"), F.col("mrr_delta")
     kind = (F.when(d == _zero(), F.lit("none"))
             .when((prv == _zero()) & (new > _zero()), F.when(F.col("paid_before"), F.lit("reactivation")).otherwise(F.lit("new")))

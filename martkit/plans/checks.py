@@ -77,6 +77,8 @@ def quality_gate_run(spark: SparkSession, data_dir: str, fail_on_error: bool = F
     one pass / warn / error row per test. With ``fail_on_error`` the run stops (after recording)
     when any test errors."""
     root = new_run_dir(spark, "quality_gate_run")
+    # Each test reads only the one or two columns it needs (columnar pruning), which at scale is
+    # cheaper than holding the event table in memory across the tests.
     checks = event_track_checks(read_raw(spark, data_dir, "app_events"))
     for chk in checks:
         store_failures(chk.failing_rows, f"{root}/failures/{chk.name}")

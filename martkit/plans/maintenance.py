@@ -277,9 +277,10 @@ def microbatch(spark: SparkSession, target_path: str, source: DataFrame, model,
         lo = F.lit(day.isoformat()).cast("timestamp_ntz")
         hi = F.lit((group_end + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
         rows = model(source.where((F.col(event_time) >= lo) & (F.col(event_time) < hi)))
-        rows = rows.repartition(partition_col).sortWithinPartitions(partition_col)
+        rows = rows.repartition(partition_col).sortWithinPartitions(partition_col).persist()
         overwrite_partitions(rows, target_path, [partition_col])
         present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+        rows.unpersist()
         d = day
         while d <= group_end:
             part = f"{target_path}/{partition_col}={d.isoformat()}"
