@@ -93,6 +93,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_partitions_staged(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for, when ``df`` may itself
+    read from ``path``: the rows are written to a staging folder first and the partitions are
+    then overwritten from there (dynamic partition overwrite), so other partitions are never
+    rewritten. The staging folder is removed afterwards."""
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    overwrite_partitions(spark.read.parquet(staging), path, partition_by)
+    _remove_own(spark, staging)
+
+
 def partitioned_write(df: DataFrame, path: str, partition_col: str, sort_by: Sequence[str] = (),
                       cluster_by: Sequence[str] = (), grain: str = "day", max_records_per_file: int = 5_000_000,
                       mode: str = "overwrite") -> None:

@@ -11,7 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.functions import clean_lower, fill_session_id
 from martkit.operators.dedup import earliest_per_key, latest_per_key
 from martkit.operators.sessions import gap_sessions, sessionize
-from martkit.sinks import materialize_table, path_exists, table_exists
+from martkit.sinks import replace_partitions_staged, table_exists
+
+STATE_BUCKETS = 64
+
+
+def state_bucket(key: str, buckets: int = STATE_BUCKETS) -> F.Column:
+    """Hash bucket of a key; state tables are partitioned by it so that a micro-batch rewrites
+    only the buckets of the keys it touched."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 EVENT_SCHEMA = ("event_id string, user_id bigint, event_at timestamp_ntz, event_ingested_at timestamp_ntz, "
                 "event_name string, platform string, session_id string, properties string")
@@ -207,8 +215,7 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
 
     Per batch only the affected users are re-cut, and only from the first of their sessions
     that a new event can touch (one ending at most ``gap`` before the earliest new event);
-    earlier sessions cannot change. The session table is then rewritten with those users'
-    tails replaced."""
+    earlier sessions cannot change. Only the hash buckets of the affected users are rewritten."""
     spark = stream.sparkSession
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     seen_path, sessions_path = f"{root}/seen", f"{root}/sessions"
@@ -216,10 +223,15 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_unique_events(spark, batch.where(F.col("user_id").isNotNull()), batch_id, seen_path,
                                   ["user_id", "event_at"])
-        t0 = fresh.groupBy("user_id").agg(F.min("event_at").alias("_t0"))
+        t0 = fresh.groupBy("user_id").agg(F.min("event_at").alias("_t0")).withColumn("_bucket", state_bucket("user_id"))
+        t0 = t0.cache()
+        buckets = [r[0] for r in t0.select("_bucket").distinct().collect()]
+        if not buckets:
+            t0.unpersist()
+            return
         if table_exists(spark, sessions_path):
-            current = spark.read.parquet(sessions_path)
-            touched = (current.join(t0, "user_id")
+            current = spark.read.parquet(sessions_path).where(F.col("_bucket").isin(buckets))
+            touched = (current.join(t0.drop("_bucket"), "user_id")
                        .where(F.col("session_end") >= F.col("_t0") - gap)
                        .groupBy("user_id").agg(F.min("session_start").alias("_s")))
             cut = (t0.join(touched, "user_id", "left")
@@ -227,11 +239,7 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
         else:
             current = None
             cut = t0.select("user_id", F.col("_t0").alias("_cut"))
-        cut = cut.cache()
         lo = cut.agg(F.min("_cut")).first()[0]
-        if lo is None:
-            cut.unpersist()
-            return
         events = (spark.read.parquet(seen_path).where(F.col("event_date") >= F.lit(lo).cast("date"))
                   .select("event_id", "user_id", "event_at")
                   .join(cut, "user_id").where(F.col("event_at") >= F.col("_cut")).drop("_cut"))
@@ -239,11 +247,12 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
         if current is None:
             state = recut
         else:
-            kept = (current.join(cut, "user_id", "left")
+            kept = (current.drop("_bucket").join(cut, "user_id", "left")
                     .where(F.col("_cut").isNull() | (F.col("session_start") < F.col("_cut"))).drop("_cut"))
             state = kept.unionByName(recut)
-        materialize_table(state.select("user_id", "session_start", "session_end", "event_count"), sessions_path)
-        cut.unpersist()
+        replace_partitions_staged(state.select("user_id", "session_start", "session_end", "event_count")
+                                  .withColumn("_bucket", state_bucket("user_id")), sessions_path, ["_bucket"])
+        t0.unpersist()
 
     return run_available(stream, handle, checkpoint)
 
@@ -254,27 +263,32 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
 
 def current_mrr_refresh(stream: DataFrame, target_path: str, checkpoint: str) -> StreamingQuery:
     """Keep the current state and MRR flags of every subscription: per batch, the batch's rows
-    and the stored rows of the same subscriptions are reduced to the greatest ``updated_at`` per
-    subscription (a late-loaded older row never wins) and upserted. Replaying a batch gives the
-    same table."""
+    and the stored rows of the same hash buckets are reduced to the greatest ``updated_at`` per
+    subscription (a late-loaded older row never wins) and those buckets are replaced. Replaying
+    a batch gives the same table."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("subscription_id", "account_id", "plan_id", F.lower("status").alias("subscription_status"),
-                            "monthly_amount", "updated_at")
-        if table_exists(spark, target_path):
-            stored = spark.read.parquet(target_path).drop("is_active", "is_committed")
+        rows = (batch.select("subscription_id", "account_id", "plan_id", F.lower("status").alias("subscription_status"),
+                             "monthly_amount", "updated_at")
+                .withColumn("_bucket", state_bucket("subscription_id")).cache())
+        buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        if table_exists(spark, target_path) and buckets:
+            stored = (spark.read.parquet(target_path).where(F.col("_bucket").isin(buckets))
+                      .drop("is_active", "is_committed"))
             both = stored.unionByName(rows)
         else:
             both = rows
         latest = latest_per_key(both, "subscription_id", "updated_at")
         s = F.col("subscription_status")
-        materialize_table(latest.withColumns({
+        replace_partitions_staged(latest.withColumns({
             "is_active": F.coalesce(s == F.lit("active"), F.lit(False)),
-            "is_committed": F.coalesce(s.isin("active", "trialing"), F.lit(False))}), target_path)
+            "is_committed": F.coalesce(s.isin("active", "trialing"), F.lit(False))}), target_path, ["_bucket"])
+        rows.unpersist()
 
     return run_available(stream, handle, checkpoint)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """A bucketed state table without its bucket column."""
+    return spark.read.parquet(path).drop("_bucket")

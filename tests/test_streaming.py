@@ -93,7 +93,7 @@ def test_session_table_totals_page_views(spark, tmp_path):
 def test_sessionize_recuts_with_late_events(spark, tmp_path):
     out = _run_in_two_parts(spark, tmp_path, jobs.stream_sessionize)
     got = sorted((r.user_id, r.session_start, r.session_end, r.event_count)
-                 for r in spark.read.parquet(f"{out}/sessions").collect())
+                 for r in jobs.read_state(spark, f"{out}/sessions").collect())
     assert got == sorted([(1, t(1, 9), t(1, 10), 3), (1, t(2, 12), t(2, 12, 30), 2), (2, t(1, 10), t(1, 10), 1),
                           (3, t(1, 23), t(1, 23), 1)])
 
@@ -117,5 +117,5 @@ def test_current_mrr_keeps_newest_version(spark, tmp_path):
         jobs.current_mrr_refresh(jobs.read_stream(spark, os.path.join(feed, "part*", "*.parquet"),
                                                   jobs.FEED_SCHEMA, 1), out, ckpt)
     got = {r.subscription_id: (r.plan_id, r.subscription_status, r.is_active, r.is_committed)
-           for r in spark.read.parquet(out).collect()}
+           for r in jobs.read_state(spark, out).collect()}
     assert got == {"s1": ("p2", "active", True, True), "s2": ("p1", None, False, False)}
