@@ -13,6 +13,7 @@ from martkit.functions.scalars import (
     format_duration,
     is_positive_int,
     is_valid_plan_code,
+    literal,
     load_stamp,
     micros_between,
     money,
@@ -25,5 +26,5 @@ from martkit.functions.scalars import (
 )
 
 __all__ = ["MONEY", "cents_to_currency", "clean_lower", "clean_upper", "date_spine", "duration_text", "epoch_micros", "fill_session_id",
-           "format_duration", "is_positive_int", "is_valid_plan_code", "load_stamp", "micros_between", "money",
+           "format_duration", "is_positive_int", "is_valid_plan_code", "literal", "load_stamp", "micros_between", "money",
            "month_start", "normalize_status", "register_sql_functions", "seconds_between", "surrogate_key", "week_start"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def literal(value) -> Column:
+    """A literal for a value read back from a table. Zone-less timestamps are passed as text and
+    cast, so the driver's local time zone can never shift them; other values pass through."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def money(c: str | Column) -> Column:
     """Cast to the money type, ``decimal(18,2)``."""
     return _col(c).cast(MONEY)

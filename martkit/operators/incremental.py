@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.functions.scalars import literal
+
 
 class BatchRejected(Exception):
     """A batch that would corrupt the target (bad keys, rows outside the declared range,
@@ -112,7 +114,8 @@ def read_cursor(target: DataFrame | None, cursor_col: str, fallback: str = "1900
     if target is None:
         return F.lit(fallback).cast("timestamp_ntz")
     value = target.agg(F.max(cursor_col)).first()[0]
-    return F.lit(fallback).cast(target.schema[cursor_col].dataType) if value is None else F.lit(value)
+    dtype = target.schema[cursor_col].dataType
+    return F.lit(fallback).cast(dtype) if value is None else literal(value).cast(dtype)
 
 
 def evolve_schema(target: DataFrame, batch: DataFrame) -> DataFrame:

@@ -214,7 +214,7 @@ def refresh_partitions(spark: SparkSession, target_path: str, events: DataFrame,
         rows = daily_event_rows(events.where(F.col("event_at") >= F.lit(start).cast("timestamp_ntz")))
     else:
         rows = daily_event_rows(events)
-    clustered = rows.repartition("event_date").sortWithinPartitions("event_date", "user_id", "session_id")
+    clustered = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "user_id", "session_id")
     overwrite_partitions(clustered, target_path, ["event_date"])
 
 
@@ -277,7 +277,7 @@ def microbatch(spark: SparkSession, target_path: str, source: DataFrame, model,
         lo = F.lit(day.isoformat()).cast("timestamp_ntz")
         hi = F.lit((group_end + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
         rows = model(source.where((F.col(event_time) >= lo) & (F.col(event_time) < hi)))
-        rows = rows.repartition(partition_col).sortWithinPartitions(partition_col).persist()
+        rows = rows.hint("rebalance", partition_col).sortWithinPartitions(partition_col).persist()
         overwrite_partitions(rows, target_path, [partition_col])
         present = {r[0] for r in rows.select(partition_col).distinct().collect()}
         rows.unpersist()
@@ -308,8 +308,9 @@ def session_microbatch_backfill(spark: SparkSession, data_dir: str, begin: str =
 def append_daily_batches(df: DataFrame, target_path: str, batch_col: str) -> None:
     """Append each batch (one value of ``batch_col``) to the target without deduplication.
     All batches go out in one append job, each into its own folder, so every batch lands
-    exactly once and a batch can be replayed or dropped on its own."""
-    append_rows(df.repartition(batch_col), target_path, [batch_col])
+    exactly once and a batch can be replayed or dropped on its own. Rebalancing spreads a very
+    large batch over several tasks."""
+    append_rows(df.hint("rebalance", batch_col), target_path, [batch_col])
 
 
 def events_append_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,13 +44,14 @@ def stg_orders(orders: DataFrame) -> DataFrame:
 def stg_order_items(lines: DataFrame) -> DataFrame:
     """One row per order_item_id (repeated loads are identical copies), typed.
 
-    Copies of a line share its order, so the lines are hash-distributed by ``order_id`` once and
-    deduplicated inside those partitions; the join to orders and the per-order aggregation that
-    follow reuse the same distribution instead of shuffling again."""
-    typed = lines.select(
+    Deduplication is an aggregation on the line id, combined map-side, so even a line loaded a
+    great many times is reduced on every task before the shuffle; the later join on
+    ``order_id`` is an ordinary shuffle join that adaptive execution can split if one order is
+    hot."""
+    return one_per_key(lines.select(
         F.col("order_item_id").cast("bigint"), F.col("order_id").cast("bigint"),
-        F.col("product_id").cast("bigint"), F.col("quantity").cast("int"), F.col("unit_price").cast(MONEY))
-    return typed.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+        F.col("product_id").cast("bigint"), F.col("quantity").cast("int"),
+        F.col("unit_price").cast(MONEY)), "order_item_id")
 
 
 def stg_products(products: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
     Lines whose order or product does not exist drop out; zero and negative quantities stay.
     The product catalogue is joined first (the optimizer broadcasts it while its measured size
-    allows), so the order join comes last and everything downstream that groups by order keeps
-    its hash distribution by ``order_id``."""
+    allows), so the order join comes last and the per-order aggregation downstream reuses its
+    distribution by ``order_id``."""
     items = stg_order_items(lines)
     cur = current_orders(orders.select("order_id", "customer_id", "order_date", "status", "updated_at")).select(
         "order_id", "customer_id", "order_date", F.lower("status").alias("order_status"))

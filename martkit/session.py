@@ -7,14 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC clock, AQE for runtime re-planning and skew splitting,
-# ANSI arithmetic so overflows fail loudly instead of wrapping.
+# Settings every job relies on: UTC clock, AQE for runtime re-planning, skewed joins split even
+# when that costs an extra shuffle (a hot key on one task costs more), ANSI arithmetic so
+# overflows fail loudly instead of wrapping.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -110,19 +110,18 @@ def partitioned_write(df: DataFrame, path: str, partition_col: str, sort_by: Seq
                       mode: str = "overwrite") -> None:
     """Write a table partitioned by day or month of ``partition_col`` with rows ordered inside.
 
-    Rows are hash-distributed by the partition value so each task writes few partitions and a
-    partition gets few files; ``maxRecordsPerFile`` splits a very large partition (a hot day)
-    into bounded files instead of one huge task output. Rows are sorted within each task by the
-    partition value, then ``cluster_by`` and ``sort_by``, so each file is ordered and its min/max
-    statistics prune well."""
+    Rows are rebalanced by the partition value: adaptive execution gives each partition value
+    few, evenly sized tasks, splitting a hot day across several tasks and merging small days, so
+    partitions get few files and no task carries a skewed day alone; ``maxRecordsPerFile`` bounds
+    file size as well. Rows are sorted within each task by the partition value, then
+    ``cluster_by`` and ``sort_by``, so each file is ordered and its min/max statistics prune."""
     if grain == "month":
         part = F.trunc(F.col(partition_col), "month")
     else:
         part = F.col(partition_col)
     name = partition_col
     out = df.withColumn(name, part) if grain == "month" else df
-    ordered = (out.repartition(name)
-               .sortWithinPartitions(name, *cluster_by, *sort_by))
+    ordered = out.hint("rebalance", name).sortWithinPartitions(name, *cluster_by, *sort_by)
     (ordered.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(name).parquet(path))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.functions import clean_lower, fill_session_id
+from martkit.functions import clean_lower, fill_session_id, literal
 from martkit.operators.dedup import earliest_per_key, latest_per_key
 from martkit.operators.sessions import gap_sessions, sessionize
 from martkit.sinks import replace_partitions_staged, table_exists
@@ -240,7 +240,7 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
             current = None
             cut = t0.select("user_id", F.col("_t0").alias("_cut"))
         lo = cut.agg(F.min("_cut")).first()[0]
-        events = (spark.read.parquet(seen_path).where(F.col("event_date") >= F.lit(lo).cast("date"))
+        events = (spark.read.parquet(seen_path).where(F.col("event_date") >= literal(lo).cast("date"))
                   .select("event_id", "user_id", "event_at")
                   .join(cut, "user_id").where(F.col("event_at") >= F.col("_cut")).drop("_cut"))
         recut = gap_sessions(sessionize(events, gap_seconds=gap_minutes * 60)).drop("session_number")
