@@ -19,7 +19,8 @@ from pyspark.sql.window import Window
 
 from martkit.functions import MONEY, clean_lower, is_positive_int, is_valid_plan_code, month_start, register_sql_functions
 from martkit.operators.dedup import latest_per_key, one_per_key
-from martkit.operators.ordered import neighbour_values, running_aggregate
+from martkit.operators.joins import bounded_broadcast
+from martkit.operators.ordered import neighbour_values
 from martkit.operators.temporal import daily_state, point_in_time_join, state_as_of, version_intervals
 from martkit.sources.tables import read_raw
 
@@ -94,10 +95,10 @@ def fct_mrr(feed: DataFrame) -> DataFrame:
 def mrr_basis(states: DataFrame, plans: DataFrame) -> DataFrame:
     """Current states classified as committed and active, with the plan tier attached.
 
-    The plan catalogue is a fixed list of plans, so it is broadcast."""
+    The plan catalogue is a short fixed list; it is broadcast once its size is checked."""
     tiers = stg_plans(plans).select("plan_id", "plan_tier")
     flags = status_flags()
-    return (states.join(F.broadcast(tiers), "plan_id", "left")
+    return (states.join(bounded_broadcast(tiers), "plan_id", "left")
             .withColumns({"subscription_status": F.lower("status"),
                           "contributes_to_committed_mrr": flags["is_committed"],
                           "contributes_to_active_mrr": flags["is_active"]}))
@@ -162,11 +163,15 @@ def mrr_movements(changes: DataFrame) -> DataFrame:
 
     A rise from 0 is *new* the first time the subscription ever pays and *reactivation* after;
     a fall to 0 is churn. The five parts add up to the net change."""
-    history = running_aggregate(changes, "subscription_id", "changed_at", "active_mrr", "_ever", "max",
-                                include_current=False)
-    m = history.select("changed_at", F.col("active_mrr").alias("new"),
-                       (F.col("active_mrr") - F.col("mrr_delta")).alias("prev"),
-                       (F.coalesce(F.col("_ever"), _zero()) > _zero()).alias("paid_before"), "mrr_delta")
+    # The first time each subscription pays is one aggregate per subscription (combined map-side);
+    # a version is "paid before" when that time lies strictly before it.
+    first_paid = (changes.where(F.col("active_mrr") > _zero()).groupBy("subscription_id")
+                  .agg(F.min("changed_at").alias("_first_paid")))
+    m = (changes.join(first_paid, "subscription_id", "left")
+         .select("changed_at", F.col("active_mrr").alias("new"),
+                 (F.col("active_mrr") - F.col("mrr_delta")).alias("prev"),
+                 F.coalesce(F.col("_first_paid") < F.col("changed_at"), F.lit(False)).alias("paid_before"),
+                 "mrr_delta"))
     new, prv, d = F.col("new"), F.col("prev"), F.col("mrr_delta")
     kind = (F.when(d == _zero(), F.lit("none"))
             .when((prv == _zero()) & (new > _zero()), F.when(F.col("paid_before"), F.lit("reactivation")).otherwise(F.lit("new")))
