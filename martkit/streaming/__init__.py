@@ -9,7 +9,9 @@ checkpoint without loss or repeats.
 Deduplication state is kept as a table, not in executor memory: the events already seen are
 stored partitioned by event date and batch id, and a batch is checked only against the dates it
 touches (static partition pruning with the batch's own dates). Late events of any age are
-therefore still exact.
+therefore still exact. ``martkit.streaming.watermarked`` has the bounded-state forms built on
+Spark's own stateful operators (watermarks, tumbling windows, ``session_window``) for sources
+whose lateness is bounded.
 """
 
 from martkit.streaming.jobs import (
@@ -23,5 +25,7 @@ from martkit.streaming.jobs import (
     stream_sessionize,
 )
 
-__all__ = ["current_mrr_refresh", "event_stream_ingest", "read_stream", "run_available", "stream_daily_counts",
+from martkit.streaming.watermarked import dedup_within_watermark, native_gap_sessions, windowed_daily_counts
+
+__all__ = ["current_mrr_refresh", "dedup_within_watermark", "native_gap_sessions", "windowed_daily_counts", "event_stream_ingest", "read_stream", "run_available", "stream_daily_counts",
            "stream_dau", "stream_session_table", "stream_sessionize"]
