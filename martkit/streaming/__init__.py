@@ -24,8 +24,8 @@ from martkit.streaming.jobs import (
     stream_session_table,
     stream_sessionize,
 )
-
 from martkit.streaming.watermarked import dedup_within_watermark, native_gap_sessions, windowed_daily_counts
 
-__all__ = ["current_mrr_refresh", "dedup_within_watermark", "native_gap_sessions", "windowed_daily_counts", "event_stream_ingest", "read_stream", "run_available", "stream_daily_counts",
-           "stream_dau", "stream_session_table", "stream_sessionize"]
+__all__ = ["current_mrr_refresh", "dedup_within_watermark", "event_stream_ingest", "native_gap_sessions",
+           "read_stream", "run_available", "stream_daily_counts", "stream_dau", "stream_session_table",
+           "stream_sessionize", "windowed_daily_counts"]
