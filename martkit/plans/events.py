@@ -75,9 +75,10 @@ def session_length_seconds(start: str = "session_started_at", end: str = "sessio
     return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
 
 
-def session_kpis(sessions: DataFrame) -> DataFrame:
-    """Session count, mean length in seconds and mean events per session, by platform."""
-    return (sessions.groupBy("platform")
+def session_kpis(sessions: DataFrame, by: str = "platform") -> DataFrame:
+    """Session count, mean length in seconds and mean events per session, by platform (or by
+    any other session column such as ``user_id``)."""
+    return (sessions.groupBy(by)
             .agg(F.count("*").alias("session_count"),
                  F.avg(session_length_seconds()).alias("avg_session_seconds"),
                  F.avg(F.col("event_count").cast("double")).alias("avg_events_per_session")))
@@ -232,17 +233,23 @@ def conversion_funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS)
                                  F.nullif(F.col("_first"), F.lit(0)).cast("double")).alias("rate_from_first")))
 
 
-def cohort_retention(events: DataFrame) -> DataFrame:
-    """Users grouped by the Monday-based week of their first event and counted in each later
-    week they were active. Works on distinct user-weeks, a small fraction of the events."""
+def cohort_retention(events: DataFrame, grain: str = "week") -> DataFrame:
+    """Users grouped by the period of their first event (Monday-based weeks, or months) and
+    counted in each later period they were active. Works on distinct user-periods, a small
+    fraction of the events; the per-user window holds one row per active period."""
+    day = F.to_date("event_at")
+    period = week_start(day) if grain == "week" else F.trunc(day, "month")
+    col = f"cohort_{grain}"
     uw = (events.where(F.col("user_id").isNotNull())
-          .select("user_id", week_start(F.to_date("event_at")).alias("week")).distinct()
-          .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id"))))
-    sizes = uw.groupBy("cohort_week").agg(F.count_distinct("user_id").alias("cohort_size"))
-    active = (uw.withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
-              .groupBy("cohort_week", "week_offset").agg(F.count("*").alias("active_users")))
-    return (active.join(sizes, "cohort_week")
-            .select("cohort_week", "week_offset", "cohort_size", "active_users",
+          .select("user_id", period.alias("period")).distinct()
+          .withColumn(col, F.min("period").over(Window.partitionBy("user_id"))))
+    offset = ((F.datediff("period", col) / 7).cast("int") if grain == "week"
+              else F.months_between("period", col).cast("int"))
+    sizes = uw.groupBy(col).agg(F.count_distinct("user_id").alias("cohort_size"))
+    active = (uw.withColumn(f"{grain}_offset", offset)
+              .groupBy(col, f"{grain}_offset").agg(F.count("*").alias("active_users")))
+    return (active.join(sizes, col)
+            .select(col, f"{grain}_offset", "cohort_size", "active_users",
                     (F.col("active_users") / F.col("cohort_size")).cast("double").alias("retention")))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import MONEY, clean_lower, fill_session_id, load_stamp
-from martkit.operators.dedup import latest_per_key
 from martkit.operators.history import replay_check_daily, replay_timestamp_daily
 from martkit.operators.incremental import (
     additive_merge,
@@ -403,9 +402,6 @@ def stamp_load_time(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01
     return materialize_table(load_stamp(accounts, as_of, tz), f"{new_run_dir(spark, 'stamp_load_time')}/accounts")
 
 
-def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_per_key(read_raw(spark, data_dir, "shop_orders"), "order_id", "updated_at")
-
 
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) used by the tests: each states the table a job must leave behind

@@ -152,3 +152,17 @@ def test_run_log_fold_rules(spark):
     assert got["a"].status == "SUCCESS" and got["a"].duration_seconds == 60.0
     assert got["b"].status == "ERROR" and len(got["b"].error_message) == 500
     assert got["c"].status == "RUNNING" and got["c"].ended_at is None
+
+
+def test_monthly_cohorts_start_at_full_retention(spark, sf):
+    ev = read_raw(spark, sf, "app_events")
+    rows = events.cohort_retention(ev, "month").collect()
+    assert all(r.retention == 1.0 for r in rows if r.month_offset == 0)
+    sizes = {r.cohort_month: r.cohort_size for r in rows}
+    assert sum(sizes.values()) == ev.where("user_id is not null").select("user_id").distinct().count()
+
+
+def test_session_kpis_by_user(spark, sf):
+    sessions = fct_sessions(read_raw(spark, sf, "app_events"))
+    per_user = events.session_kpis(sessions, "user_id")
+    assert per_user.agg(F.sum("session_count")).first()[0] == sessions.count()
