@@ -44,7 +44,7 @@ def truncate_insert(target_schema: StructType, batch: DataFrame) -> DataFrame:
 
 
 def validate_batch_keys(batch: DataFrame, key: str | Sequence[str]) -> None:
-    """Refuse a batch whose key is missing, NULL or repeated. One aggregate, one small result."""
+    """Refuse a batch whose key is missing, NULL or repeated, checked with one aggregate."""
     keys = _as_list(key)
     missing = [k for k in keys if k not in batch.columns]
     if missing:
@@ -52,12 +52,12 @@ def validate_batch_keys(batch: DataFrame, key: str | Sequence[str]) -> None:
     any_null = None
     for k in keys:
         any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
-    stats = batch.agg(F.count_if(any_null).alias("nulls")).first()
+    stats = batch.agg(F.count_if(any_null).alias("nulls"), F.count_if(~any_null).alias("keyed"),
+                      F.count_distinct(*[F.col(k) for k in keys]).alias("distinct")).first()
     if stats["nulls"]:
         raise BatchRejected(f"batch has {stats['nulls']} rows with a NULL key")
-    dup = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise BatchRejected(f"batch repeats key {dup[0].asDict()}")
+    if stats["distinct"] != stats["keyed"]:
+        raise BatchRejected(f"batch repeats keys: {stats['keyed']} rows, {stats['distinct']} distinct keys")
 
 
 def merge_upsert(target: DataFrame, batch: DataFrame, key: str | Sequence[str], validate: bool = True) -> DataFrame:

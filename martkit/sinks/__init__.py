@@ -42,6 +42,21 @@ def _has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def _uri_path(spark: SparkSession, path: str) -> str:
+    """The path part of a fully qualified location, for comparing locations written differently."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hpath).toUri().getPath()).rstrip("/")
+
+
+def reads_from(df: DataFrame, path: str) -> bool:
+    """Whether the plan of ``df`` reads any file under ``path``."""
+    spark = df.sparkSession
+    target = _uri_path(spark, path) + "/"
+    return any(_uri_path(spark, f).startswith(target) for f in df.inputFiles())
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created in the current run."""
     fs, hpath = _fs(spark, path)
@@ -61,10 +76,17 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
                       mode: str = "overwrite") -> DataFrame:
     """Create or fully replace the parquet table at ``path`` and return it read back.
 
-    The new state is written to a staging folder first and the target replaced from there, so
-    a plan that reads the target can rewrite it, and a failed write leaves either the old table
-    or an empty one, never a mix. The staging folder is removed afterwards."""
+    A failed write leaves either the old table or an empty one, never a mix. When the plan of
+    ``df`` reads the target itself (an incremental state transition), the new state is written
+    to a staging folder first and the target replaced from there; the staging folder is removed
+    afterwards. Otherwise the target is overwritten directly."""
     spark = df.sparkSession
+    if not reads_from(df, path):
+        writer = df.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return spark.read.parquet(path)
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     writer = df.write.mode("overwrite")
     if partition_by:
