@@ -29,11 +29,6 @@ def _as_list(x: str | Sequence[str]) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
 
 
-def _empty_history(current: DataFrame, from_col: str, to_col: str) -> DataFrame:
-    ts = "timestamp_ntz"
-    return current.limit(0).withColumn(from_col, F.lit(None).cast(ts)).withColumn(to_col, F.lit(None).cast(ts))
-
-
 def _apply(history: DataFrame | None, current: DataFrame, key: list[str], changed: Column, change_time: Column,
            value_cols: list[str], from_col: str, to_col: str) -> DataFrame:
     validate_batch_keys(current, key)
