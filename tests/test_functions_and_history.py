@@ -106,3 +106,10 @@ def test_timestamp_snapshot_replay_equals_daily_runs(spark):
     want = sorted(map(tuple, hist.collect()), key=str)
     assert want == sorted(map(tuple, replay.select("sid", "plan", "valid_from", "valid_to").collect()), key=str)
     assert len([r for r in want if r[0] == "s1"]) == 3  # the late older row is never recorded
+
+
+def test_scale_conf_sizes_partitions_to_the_input():
+    from martkit.session import scale_conf
+    assert scale_conf(10 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(10 * 4096)
+    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "8"
