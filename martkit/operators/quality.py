@@ -218,3 +218,20 @@ def check_fanout(sides: dict[str, DataFrame], key: str, measure: Column, money_t
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def join_fanout_profile(left: DataFrame, right: DataFrame, key: str, measure: Column, name: str = "after",
+                        money_type: str = "decimal(18,2)") -> DataFrame:
+    """Row count, distinct keys and measure total of ``left`` inner-joined to ``right`` on
+    ``key`` - computed without forming the joined pairs. Each side is first reduced to one row
+    per key (rows and measure sum on the left, rows on the right); a key then contributes
+    ``left_rows * right_rows`` rows and ``left_sum * right_rows`` to the total. A key with many
+    rows on both sides therefore costs one row, not their product."""
+    lk = (left.where(F.col(key).isNotNull()).groupBy(key)
+          .agg(F.count("*").alias("_ln"), F.sum(measure).alias("_ls")))
+    rk = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rn"))
+    return (lk.join(rk, key)
+            .agg(F.sum(F.col("_ln") * F.col("_rn")).cast("bigint").alias("row_count"),
+                 F.count("*").alias("distinct_orders"),
+                 F.sum(F.col("_ls") * F.col("_rn")).cast(money_type).alias("revenue_total"))
+            .select(F.lit(name).alias("side"), "row_count", "distinct_orders", "revenue_total"))

@@ -19,6 +19,7 @@ from martkit.operators.quality import (
     check_not_null,
     check_unique,
     enforce_contract,
+    join_fanout_profile,
     presence_gate,
     quality_report,
     store_failures,
@@ -148,12 +149,13 @@ def check_orders_merge_key(spark: SparkSession, data_dir: str, cutoff: str = "20
 
 
 def check_orders_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines before and after a join to every order version, which ignores the order grain."""
+    """Lines before and after a join to every order version, which ignores the order grain.
+    The 'after' side is profiled from per-order counts, without materialising the pairs."""
     lines = read_raw(spark, data_dir, "shop_order_lines")
     orders = read_raw(spark, data_dir, "shop_orders").select("order_id")
     before = lines.join(orders.distinct(), "order_id", "left_semi")
-    after = lines.join(orders, "order_id")
-    return check_fanout({"before": before, "after": after}, "order_id", line_amount(), MONEY)
+    return check_fanout({"before": before}, "order_id", line_amount(), MONEY).unionByName(
+        join_fanout_profile(lines, orders, "order_id", line_amount(), "after", MONEY))
 
 
 def table_diff_lines(spark: SparkSession, data_dir: str) -> DataFrame:

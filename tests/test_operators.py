@@ -21,10 +21,12 @@ from martkit.operators.quality import (
     Check,
     check_accepted_values,
     check_expression,
+    check_fanout,
     check_not_null,
     check_relationships,
     check_unique,
     enforce_contract,
+    join_fanout_profile,
     presence_gate,
     quality_report,
 )
@@ -242,3 +244,13 @@ def test_contract_and_presence_gate(spark):
     assert rules == {"columns": 1, "types": 1}
     assert presence_gate(df, df.where("false")).count() == 0
     assert presence_gate(df, df).count() == 1
+
+
+def test_join_fanout_profile_equals_the_materialised_join(spark):
+    # made-up rows: key 1 repeats on both sides, key 2 only on the left, a NULL key and amount
+    left = spark.createDataFrame([(1, 10), (1, 5), (2, 7), (None, 3), (3, None)], "k int, amt int")
+    right = spark.createDataFrame([(1,), (1,), (1,), (3,), (None,)], "k int")
+    joined = left.join(right, "k")
+    want = check_fanout({"after": joined}, "k", F.col("amt")).first()
+    got = join_fanout_profile(left, right, "k", F.col("amt")).first()
+    assert tuple(got) == tuple(want) == ("after", 7, 2, 45)
