@@ -21,7 +21,7 @@ from martkit.functions import MONEY, clean_lower, is_positive_int, is_valid_plan
 from martkit.operators.dedup import latest_per_key, one_per_key
 from martkit.operators.joins import bounded_broadcast
 from martkit.operators.ordered import neighbour_values
-from martkit.operators.temporal import daily_state, point_in_time_join, state_as_of, version_intervals
+from martkit.operators.temporal import asof_join, daily_state, state_as_of, version_intervals
 from martkit.sources.tables import read_raw
 
 def _zero() -> F.Column:
@@ -243,26 +243,25 @@ def billing_reconciliation(invoices: DataFrame, feed: DataFrame) -> DataFrame:
 
     Invoices are summed per subscription and month *before* the join, so a subscription's
     versions never multiply its invoices. Expected MRR comes from the version in force just
-    before the next month starts."""
+    before the next month starts, found with an as-of join (no invoice is paired with every
+    version of its subscription)."""
     billed = (invoices.groupBy("subscription_id", month_start("invoice_date").alias("invoice_month"))
               .agg(F.count("*").alias("invoice_count"), F.sum("amount").cast(MONEY).alias("billed_amount")))
-    v = version_intervals(subscription_versions(
-        feed.select("subscription_id", "status", "monthly_amount", "updated_at")), "subscription_id", "updated_at")
-    joined = point_in_time_join(billed, v, "subscription_id",
-                                F.add_months("invoice_month", 1).cast("timestamp_ntz"))
-    expected = F.when(F.col("valid_from").isNull(), F.lit(None).cast(MONEY)).otherwise(active_mrr())
+    v = subscription_versions(feed.select("subscription_id", "status", "monthly_amount", "updated_at"))
+    joined = asof_join(billed, v, "subscription_id", F.add_months("invoice_month", 1).cast("timestamp_ntz"),
+                       "updated_at", ["status", "monthly_amount"])
+    expected = F.when(F.col("_version_time").isNull(), F.lit(None).cast(MONEY)).otherwise(active_mrr())
     return (joined.select("subscription_id", "invoice_month", "invoice_count", "billed_amount",
                           expected.alias("expected_mrr"))
             .withColumn("difference", (F.col("billed_amount") - F.col("expected_mrr")).cast(MONEY)))
 
 
 def invoice_plan_at_date(invoices: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every invoice row with the plan, status and price its subscription had on the invoice date."""
-    v = version_intervals(subscription_versions(
-        feed.select("subscription_id", "plan_id", "status", "monthly_amount", "updated_at")),
-        "subscription_id", "updated_at")
-    joined = point_in_time_join(invoices, v, "subscription_id",
-                                F.date_add("invoice_date", 1).cast("timestamp_ntz"))
+    """Every invoice row with the plan, status and price its subscription had on the invoice date
+    (the latest version before the next day), found with an as-of join."""
+    v = subscription_versions(feed.select("subscription_id", "plan_id", "status", "monthly_amount", "updated_at"))
+    joined = asof_join(invoices, v, "subscription_id", F.date_add("invoice_date", 1).cast("timestamp_ntz"),
+                       "updated_at", ["plan_id", "status", "monthly_amount"])
     return joined.select("invoice_id", "subscription_id", "invoice_date", "amount", "plan_id",
                          F.lower("status").alias("subscription_status"), F.col("monthly_amount").alias("plan_amount"))
 

@@ -32,7 +32,7 @@ from martkit.operators.quality import (
 )
 from martkit.operators.sessions import gap_sessions, sessionize
 from martkit.operators.setops import table_diff, union_relations
-from martkit.operators.temporal import daily_state, point_in_time_join, version_intervals
+from martkit.operators.temporal import asof_join, daily_state, point_in_time_join, version_intervals
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 
@@ -254,3 +254,22 @@ def test_join_fanout_profile_equals_the_materialised_join(spark):
     want = check_fanout({"after": joined}, "k", F.col("amt")).first()
     got = join_fanout_profile(left, right, "k", F.col("amt")).first()
     assert tuple(got) == tuple(want) == ("after", 7, 2, 45)
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_asof_join_against_brute_force(spark, strict):
+    rnd = random.Random(11)
+    # made-up versions and facts: one key with most rows, ties between fact and version times,
+    # NULL keys on both sides and facts before any version
+    versions = [(rnd.choice(["hot", "hot", "hot", "a", None]), ts(rnd.randrange(0, 5000, 10)), f"v{i}")
+                for i in range(300)]
+    facts = [(i, rnd.choice(["hot", "hot", "a", "b", None]), ts(rnd.randrange(0, 5000, 10))) for i in range(400)]
+    vdf = spark.createDataFrame(versions, "k string, t timestamp_ntz, val string").dropDuplicates(["k", "t"])
+    fdf = spark.createDataFrame(facts, "fid int, k string, at timestamp_ntz")
+    vrows = [tuple(r) for r in vdf.collect()]
+    want = {}
+    for fid, k, at in facts:
+        cands = [(t, val) for vk, t, val in vrows if vk == k and k is not None and (t < at if strict else t <= at)]
+        want[fid] = max(cands)[1] if cands else None
+    got = {r.fid: r.val for r in asof_join(fdf, vdf, "k", F.col("at"), "t", ["val"], strict).collect()}
+    assert got == want
