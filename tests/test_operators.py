@@ -33,6 +33,7 @@ from martkit.operators.quality import (
 from martkit.operators.sessions import gap_sessions, sessionize
 from martkit.operators.setops import table_diff, union_relations
 from martkit.operators.temporal import asof_join, daily_state, point_in_time_join, version_intervals
+from martkit.plans.maintenance import microbatch
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 
@@ -273,3 +274,27 @@ def test_asof_join_against_brute_force(spark, strict):
         want[fid] = max(cands)[1] if cands else None
     got = {r.fid: r.val for r in asof_join(fdf, vdf, "k", F.col("at"), "t", ["val"], strict).collect()}
     assert got == want
+
+
+def test_microbatch_resumes_backfills_and_clears_empty_slices(spark, tmp_path):
+    def day_counts(df):
+        return df.groupBy(F.to_date("event_at").alias("event_date")).agg(F.count("*").alias("n"))
+
+    # made-up events over five days; day 3 later loses its rows to test clearing
+    rows = [(f"e{d}{i}", dt.datetime(2026, 1, d, 12, i)) for d in range(1, 6) for i in range(d)]
+    source = spark.createDataFrame(rows, "event_id string, event_at timestamp_ntz")
+    target = str(tmp_path / "daily")
+
+    def state():
+        return {r.event_date.day: r.n for r in spark.read.parquet(target).collect()}
+
+    first = microbatch(spark, target, source, day_counts, "event_at", "2026-01-01", end="2026-01-03",
+                       slices_per_job=2)
+    assert first == ["2026-01-01", "2026-01-02", "2026-01-03"]
+    resumed = microbatch(spark, target, source, day_counts, "event_at", "2026-01-01", slices_per_job=2)
+    assert resumed[0] == "2026-01-03" and resumed[-1] == "2026-01-05"
+    assert state() == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5}
+    without_day3 = source.where(F.to_date("event_at") != F.lit(dt.date(2026, 1, 3)))
+    microbatch(spark, target, without_day3, day_counts, "event_at", "2026-01-01", start="2026-01-02",
+               end="2026-01-04")
+    assert state() == {1: 1, 2: 2, 4: 4, 5: 5}
