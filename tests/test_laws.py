@@ -166,3 +166,31 @@ def test_session_kpis_by_user(spark, sf):
     sessions = fct_sessions(read_raw(spark, sf, "app_events"))
     per_user = events.session_kpis(sessions, "user_id")
     assert per_user.agg(F.sum("session_count")).first()[0] == sessions.count()
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_incremental_reruns_change_nothing(spark, sf, tmp_path):
+    orders, lines, products = (read_raw(spark, sf, n) for n in ("shop_orders", "shop_order_lines", "shop_products"))
+    path = str(tmp_path / "fct_orders")
+    early = orders.where(F.col("updated_at") < F.lit("2026-01-01").cast("timestamp_ntz"))
+    maintenance.refresh_order_fact(spark, path, early, lines, products)
+    once = spark.createDataFrame(maintenance.refresh_order_fact(spark, path, orders, lines, products).collect(),
+                                 spark.read.parquet(path).schema)
+    twice = maintenance.refresh_order_fact(spark, path, orders, lines, products)
+    assert _same(once, twice)
+
+    ev = read_raw(spark, sf, "app_events")
+    dau_path = str(tmp_path / "dau")
+    maintenance.refresh_dau(spark, dau_path, ev.where(F.col("event_ingested_at") < F.lit("2026-02-01").cast("timestamp_ntz")))
+    first = spark.createDataFrame(maintenance.refresh_dau(spark, dau_path, ev).collect(), "event_date date, dau bigint")
+    assert _same(first, maintenance.refresh_dau(spark, dau_path, ev))
+
+    cursor_path = str(tmp_path / "events")
+    maintenance.load_events_by_cursor(spark, cursor_path, ev.where(F.col("event_ingested_at") < F.lit("2026-02-01")
+                                                                   .cast("timestamp_ntz")))
+    loaded = maintenance.load_events_by_cursor(spark, cursor_path, ev)
+    snapshot = spark.createDataFrame(loaded.collect(), loaded.schema)
+    assert _same(snapshot, maintenance.load_events_by_cursor(spark, cursor_path, ev))
