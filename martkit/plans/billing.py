@@ -29,12 +29,14 @@ def _zero() -> F.Column:
 
 
 def status_flags(status_col: str = "status") -> dict[str, F.Column]:
+    """``is_active`` and ``is_committed`` from a raw status (NULL counts for neither)."""
     s = F.lower(F.col(status_col))
     return {"is_active": F.coalesce(s == F.lit("active"), F.lit(False)),
             "is_committed": F.coalesce(s.isin("active", "trialing"), F.lit(False))}
 
 
 def active_mrr(status_col: str = "status", amount_col: str = "monthly_amount") -> F.Column:
+    """Monthly amount when the status is active (NULL amount as 0), else 0."""
     return F.when(F.lower(F.col(status_col)) == F.lit("active"), F.coalesce(F.col(amount_col), _zero())).otherwise(_zero())
 
 
@@ -54,6 +56,7 @@ def stg_subscriptions(feed: DataFrame) -> DataFrame:
 
 
 def stg_accounts(accounts: DataFrame) -> DataFrame:
+    """Accounts with typed signup date and lower-case segment."""
     return accounts.select("account_id", "account_name", F.col("signup_date").cast("date"),
                            F.lower("segment").alias("segment"), "region")
 
@@ -286,6 +289,7 @@ def subscription_history(feed: DataFrame) -> DataFrame:
 
 
 def subscription_state_as_of(feed: DataFrame, instant: str | None) -> DataFrame:
+    """Versions valid at ``instant``, or the open versions when it is None."""
     return state_as_of(subscription_history(feed), instant).select(
         "subscription_id", "account_id", "plan_id", "subscription_status", "monthly_amount", "valid_from")
 
@@ -325,56 +329,69 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fct_mrr(spark, data_dir):
+    """Live subscriptions and MRR per plan from current states."""
     return fct_mrr(_feed(spark, data_dir))
 
 
 def build_fct_mrr_v1(spark, data_dir):
+    """Committed subscriptions and committed MRR per plan."""
     return fct_mrr_v1(mrr_basis(current_subscriptions(_feed(spark, data_dir)),
                                 read_raw(spark, data_dir, "billing_plans"))).select(
         "plan_id", "committed_subscription_count", "committed_mrr")
 
 
 def build_subscription_changes(spark, data_dir):
+    """One row per subscription version with previous values and the active-MRR change."""
     return subscription_changes(_feed(spark, data_dir))
 
 
 def build_subscription_daily(spark, data_dir):
+    """Net MRR change, activity and running MRR per subscription and change date."""
     return subscription_daily(subscription_changes(_feed(spark, data_dir)))
 
 
 def build_mrr_movements(spark, data_dir):
+    """Monthly MRR change split into new, reactivation, expansion, contraction and churn."""
     return mrr_movements(subscription_changes(_feed(spark, data_dir)))
 
 
 def build_daily_mrr(spark, data_dir, start="2026-01-01", end="2026-03-31"):
+    """Dense date by subscription MRR over the first quarter of 2026."""
     return daily_mrr(_feed(spark, data_dir), start, end)
 
 
 def build_mrr_by_segment(spark, data_dir, start="2026-01-01", end="2026-03-31"):
+    """Daily MRR and paying subscriptions per account segment."""
     return mrr_by_segment(_feed(spark, data_dir), read_raw(spark, data_dir, "billing_accounts"), start, end)
 
 
 def build_churn_rate(spark, data_dir, first_month="2024-01-01", last_month="2026-02-01"):
+    """Per month and plan: active accounts, churned accounts and the churn rate."""
     return churn_rate(_feed(spark, data_dir), first_month, last_month)
 
 
 def build_billing_reconciliation(spark, data_dir):
+    """Billed amounts against expected MRR per subscription and invoice month."""
     return billing_reconciliation(read_raw(spark, data_dir, "billing_invoices"), _feed(spark, data_dir))
 
 
 def build_invoice_plan_at_date(spark, data_dir):
+    """Every invoice with the plan, status and price in force on its date."""
     return invoice_plan_at_date(read_raw(spark, data_dir, "billing_invoices"), _feed(spark, data_dir))
 
 
 def build_subscription_state_as_of(spark, data_dir, instant="2025-06-30 23:59:59"):
+    """Subscription versions valid at 2025-06-30 23:59:59."""
     return subscription_state_as_of(_feed(spark, data_dir), instant)
 
 
 def build_distinct_plan_keys(spark, data_dir, as_of="2026-03-31"):
+    """Distinct plan ids used by subscriptions, stamped, with catalogue membership."""
     return distinct_plan_keys(_feed(spark, data_dir), read_raw(spark, data_dir, "billing_plans"), as_of)
 
 
 def build_plan_code_validation(spark, data_dir):
+    """Plan codes checked with the SQL-callable validators."""
     return plan_code_validation(read_raw(spark, data_dir, "billing_plans"))
 
 
@@ -516,33 +533,40 @@ from billing_plans
 
 
 def stg_invoices(invoices: DataFrame) -> DataFrame:
+    """Invoices with typed date and amount."""
     return invoices.select("invoice_id", "subscription_id", F.col("invoice_date").cast("date"),
                            F.col("amount").cast(MONEY))
 
 
 def build_stg_subscriptions(spark, data_dir):
+    """Typed subscription versions."""
     return stg_subscriptions(_feed(spark, data_dir))
 
 
 def build_stg_accounts(spark, data_dir):
+    """Typed billing accounts."""
     return stg_accounts(read_raw(spark, data_dir, "billing_accounts"))
 
 
 def build_dim_plans(spark, data_dir):
+    """The plan catalogue with lower-case name and tier."""
     return stg_plans(read_raw(spark, data_dir, "billing_plans"))
 
 
 def build_stg_invoices(spark, data_dir):
+    """Typed invoices."""
     return stg_invoices(read_raw(spark, data_dir, "billing_invoices"))
 
 
 def build_mrr_basis(spark, data_dir, as_of="2026-03-31 23:59:59.999999"):
+    """Subscription states at the end of 2026-03-31, classified as committed and active."""
     basis = mrr_basis(subscriptions_as_of(_feed(spark, data_dir), as_of), read_raw(spark, data_dir, "billing_plans"))
     return basis.select("subscription_id", "account_id", "plan_id", "plan_tier", "subscription_status",
                         "monthly_amount", "updated_at", "contributes_to_committed_mrr", "contributes_to_active_mrr")
 
 
 def build_fct_mrr_v2(spark, data_dir, as_of="2026-03-31 23:59:59.999999"):
+    """Committed and active counts and MRR per plan at 2026-03-31."""
     basis = mrr_basis(subscriptions_as_of(_feed(spark, data_dir), as_of), read_raw(spark, data_dir, "billing_plans"))
     return fct_mrr_v2(basis, as_of[:10])
 

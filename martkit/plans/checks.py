@@ -47,15 +47,18 @@ def check_not_null_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids on more than one raw row, with their counts."""
     return check_unique(read_raw(spark, data_dir, "app_events"), "event_id")
 
 
 def check_accepted_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned platform values outside web, ios and android, with row counts."""
     ev = read_raw(spark, data_dir, "app_events")
     return check_accepted_values(ev, clean_lower("platform"), ACCEPTED_PLATFORMS)
 
 
 def check_event_not_future(spark: SparkSession, data_dir: str, as_of: str = "2026-03-31 23:59:59") -> DataFrame:
+    """Raw events stamped after the check time."""
     ev = read_raw(spark, data_dir, "app_events")
     return check_not_future(ev, "event_at", as_of).select("event_id", "user_id", "event_at", "event_ingested_at")
 

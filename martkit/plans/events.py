@@ -72,6 +72,7 @@ def fct_sessions(events: DataFrame) -> DataFrame:
 
 
 def session_length_seconds(start: str = "session_started_at", end: str = "session_ended_at") -> F.Column:
+    """Seconds from session start to end, with microsecond precision."""
     return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
 
 
@@ -85,6 +86,7 @@ def session_kpis(sessions: DataFrame, by: str = "platform") -> DataFrame:
 
 
 def session_durations(sessions: DataFrame) -> DataFrame:
+    """Each session's length in microseconds and as HH:MM:SS.ffffff text."""
     return sessions.select("session_id",
                            micros_between("session_started_at", "session_ended_at").alias("duration_micros"),
                            format_duration("session_started_at", "session_ended_at").alias("duration_text"))
@@ -102,6 +104,7 @@ def session_duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> D
 
 
 def sessions_by_day_platform(sessions: DataFrame) -> DataFrame:
+    """Sessions per start date and platform."""
     return (sessions.groupBy(F.to_date("session_started_at").alias("session_date"), "platform")
             .agg(F.count("*").alias("sessions")))
 
@@ -129,6 +132,7 @@ def daily_event_counts(events: DataFrame, by: str = "user_session") -> DataFrame
 # ---------------------------------------------------------------------------------------------
 
 def sessionize_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each event once with its per-user gap-session number and start flag."""
     ev = unique_events(events, ["user_id", "event_at"])
     return sessionize(ev, gap_seconds=gap_minutes * 60).select(
         "event_id", "user_id", "event_at", "session_number", "is_session_start")
@@ -291,70 +295,87 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_stg_events(spark, data_dir):
+    """Staged events, one row per raw row."""
     return stg_events(_events(spark, data_dir))
 
 
 def build_fct_sessions(spark, data_dir):
+    """One row per client session with start, end, user, platform and event count."""
     return fct_sessions(_events(spark, data_dir))
 
 
 def build_sessionize_events(spark, data_dir):
+    """Every event with its per-user gap-session number (idle over 30 minutes starts a session)."""
     return sessionize_events(_events(spark, data_dir))
 
 
 def build_session_kpis(spark, data_dir):
+    """Session count, mean length and mean events per session by platform."""
     return session_kpis(fct_sessions(_events(spark, data_dir)))
 
 
 def build_session_durations(spark, data_dir):
+    """Each client session's elapsed time in microseconds and as HH:MM:SS.ffffff."""
     return session_durations(fct_sessions(_events(spark, data_dir)))
 
 
 def build_session_duration_quantiles(spark, data_dir):
+    """Approximate median, 90th and 99th percentile session length per platform."""
     return session_duration_quantiles(fct_sessions(_events(spark, data_dir)))
 
 
 def build_sessions_by_user_country(spark, data_dir):
+    """Sessions and distinct users by the country of the session's user."""
     return sessions_by_user_country(fct_sessions(_events(spark, data_dir)), read_raw(spark, data_dir, "app_users"))
 
 
 def build_events_daily(spark, data_dir):
+    """Distinct events and distinct users per event date."""
     return events_daily(_events(spark, data_dir))
 
 
 def build_daily_active_users(spark, data_dir):
+    """Distinct users per event date."""
     return daily_active_users(_events(spark, data_dir))
 
 
 def build_daily_event_counts(spark, data_dir):
+    """Events per date, user and filled client session."""
     return daily_event_counts(_events(spark, data_dir))
 
 
 def build_weekly_active_users(spark, data_dir):
+    """Daily and seven-day distinct users per date with events."""
     return weekly_active_users(_events(spark, data_dir))
 
 
 def build_approx_daily_active_users(spark, data_dir):
+    """Sketch-based estimate of distinct users per event date."""
     return approx_daily_active_users(_events(spark, data_dir))
 
 
 def build_conversion_funnel(spark, data_dir):
+    """Sessions reaching page view, add to cart and purchase in order, with rates."""
     return conversion_funnel(_events(spark, data_dir))
 
 
 def build_cohort_retention(spark, data_dir):
+    """Active users per weekly first-activity cohort and week offset."""
     return cohort_retention(_events(spark, data_dir))
 
 
 def build_event_name_canonical(spark, data_dir):
+    """Distinct events per raw event-name spelling with its canonical name and group."""
     return event_name_canonical(_events(spark, data_dir), packaged_seed(spark, "event_name_map", EVENT_NAME_MAP_TYPES))
 
 
 def build_check_arrival_lag(spark, data_dir):
+    """Per event date: volume, day-over-day change, worst lag and events later than two hours."""
     return check_arrival_lag(_events(spark, data_dir))
 
 
 def build_latest_days(spark, data_dir):
+    """The seven newest days of the daily events mart."""
     return latest_days(events_daily(_events(spark, data_dir)), 7)
 
 
@@ -520,18 +541,22 @@ def gap_session_table(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def stg_users(users: DataFrame) -> DataFrame:
+    """Typed users with the country upper-cased and trimmed."""
     return users.select("user_id", F.col("signup_at").cast("timestamp_ntz"), clean_upper("country_code").alias("country_code"))
 
 
 def build_user_page_view_sessions(spark, data_dir):
+    """Page-view totals per filled client session and user."""
     return user_sessions(_events(spark, data_dir), "page_view")
 
 
 def build_gap_sessions(spark, data_dir):
+    """One row per user and gap session."""
     return gap_session_table(_events(spark, data_dir))
 
 
 def build_stg_users(spark, data_dir):
+    """Typed app users with cleaned country."""
     return stg_users(read_raw(spark, data_dir, "app_users"))
 
 

@@ -152,6 +152,7 @@ def subscription_status_snapshot(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------------------------------------
 
 def staged_unique_events(events: DataFrame) -> DataFrame:
+    """Each event once with cleaned name and platform and its event date."""
     ev = unique_events(events, ["user_id", "session_id", "event_at", "event_name", "platform"])
     return ev.select("event_id", "user_id", "session_id", "event_at", clean_lower("event_name").alias("event_name"),
                      clean_lower("platform").alias("platform"), F.to_date("event_at").alias("event_date"))
@@ -172,6 +173,7 @@ def load_events_by_cursor(spark: SparkSession, target_path: str, source: DataFra
 
 
 def events_incremental_cursor(spark: SparkSession, data_dir: str, first_cutoff: str = "2026-02-01 00:00:00") -> DataFrame:
+    """Run 1 loads events that arrived before the cutoff; run 2 loads by event-time cursor."""
     events = read_raw(spark, data_dir, "app_events")
     path = f"{new_run_dir(spark, 'events_incremental_cursor')}/fct_events"
     load_events_by_cursor(spark, path, events.where(F.col("event_ingested_at") < _ts(first_cutoff)))
@@ -192,6 +194,7 @@ def refresh_dau(spark: SparkSession, target_path: str, events: DataFrame, lookba
 
 
 def dau_incremental_refresh(spark: SparkSession, data_dir: str, first_cutoff: str = "2026-02-01 00:00:00") -> DataFrame:
+    """Run 1 builds daily active users from early arrivals; run 2 refreshes the last two days."""
     events = read_raw(spark, data_dir, "app_events")
     path = f"{new_run_dir(spark, 'dau_incremental_refresh')}/fct_daily_active_users"
     refresh_dau(spark, path, events.where(F.col("event_ingested_at") < _ts(first_cutoff)))
@@ -218,6 +221,7 @@ def refresh_partitions(spark: SparkSession, target_path: str, events: DataFrame,
 
 
 def events_daily_partition_overwrite(spark: SparkSession, data_dir: str, first_cutoff: str = "2026-03-01 00:00:00") -> DataFrame:
+    """Run 1 builds daily rows from early arrivals; run 2 overwrites the last three days' partitions."""
     events = read_raw(spark, data_dir, "app_events")
     path = f"{new_run_dir(spark, 'events_daily_partition_overwrite')}/events_daily"
     refresh_partitions(spark, path, events.where(F.col("event_ingested_at") < _ts(first_cutoff)))
@@ -293,6 +297,7 @@ def microbatch(spark: SparkSession, target_path: str, source: DataFrame, model,
 
 
 def session_microbatch_backfill(spark: SparkSession, data_dir: str, begin: str = "2026-01-01") -> DataFrame:
+    """Per-day session rows built in daily microbatches from 2026-01-01."""
     events = read_raw(spark, data_dir, "app_events")
     path = f"{new_run_dir(spark, 'session_microbatch_backfill')}/events_sessions"
     microbatch(spark, path, events, session_day_rows, "event_at", begin)
@@ -313,6 +318,7 @@ def append_daily_batches(df: DataFrame, target_path: str, batch_col: str) -> Non
 
 
 def events_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event table built by appending each arrival day."""
     events = read_raw(spark, data_dir, "app_events")
     path = f"{new_run_dir(spark, 'events_append_load')}/raw_events"
     append_daily_batches(events.withColumn("load_date", F.to_date("event_ingested_at")), path, "load_date")
@@ -329,6 +335,7 @@ def append_new_columns(spark: SparkSession, data_dir: str, cutoff: str = "2026-0
 
 
 def event_totals(events: DataFrame) -> DataFrame:
+    """Rows and rows with a user per event date and raw event name."""
     return (events.groupBy(F.to_date("event_at").alias("event_date"), "event_name")
             .agg(F.count("*").alias("event_count"), F.count("user_id").alias("user_events")))
 
@@ -370,6 +377,7 @@ def events_retention_rollup(spark: SparkSession, data_dir: str, as_of: str = "20
 # ---------------------------------------------------------------------------------------------
 
 def partitioned_events_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events written partitioned by event date and read back."""
     events = read_raw(spark, data_dir, "app_events").withColumn("event_date", F.to_date("event_at"))
     path = f"{new_run_dir(spark, 'partitioned_events_write')}/events"
     partitioned_write(events, path, "event_date", sort_by=["event_at"])
@@ -391,6 +399,7 @@ def file_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, column and file counts of four raw tables, with statistics computed."""
     names = ["shop_orders", "shop_order_lines", "app_events", "subscription_feed"]
     return table_stats(spark, {n: raw_path(data_dir, n) for n in names})
 

@@ -100,6 +100,7 @@ def ratio_metric(aggregated: DataFrame, numerator: str, denominator: str, name:
 # ---------------------------------------------------------------------------------------------
 
 def order_lines_model(spark: SparkSession, data_dir: str) -> SemanticModel:
+    """Semantic model over the line fact."""
     lines = build_order_lines(spark, data_dir)
     return SemanticModel(
         "order_lines", lines, "order_item_id", {"order": "order_id", "customer": "customer_id"},
@@ -111,6 +112,7 @@ def order_lines_model(spark: SparkSession, data_dir: str) -> SemanticModel:
 
 
 def orders_model(spark: SparkSession, data_dir: str) -> SemanticModel:
+    """Semantic model over the order fact."""
     orders = fct_orders(build_order_lines(spark, data_dir))
     return SemanticModel(
         "orders", orders, "order_id", {"customer": "customer_id"},
@@ -121,6 +123,7 @@ def orders_model(spark: SparkSession, data_dir: str) -> SemanticModel:
 
 
 def customers_model(spark: SparkSession, data_dir: str) -> SemanticModel:
+    """Semantic model over customers (country and segment dimensions)."""
     customers = read_raw(spark, data_dir, "shop_customers")
     return SemanticModel("customers", customers, "customer_id",
                          dimensions={"country_code": clean_upper("country_code"),
@@ -128,6 +131,7 @@ def customers_model(spark: SparkSession, data_dir: str) -> SemanticModel:
 
 
 def sessions_model(spark: SparkSession, data_dir: str) -> SemanticModel:
+    """Semantic model over client sessions."""
     sessions = fct_sessions(read_raw(spark, data_dir, "app_events"))
     return SemanticModel("sessions", sessions, "session_id", {"user": "user_id"},
                          dimensions={"platform": "platform"},
@@ -137,6 +141,7 @@ def sessions_model(spark: SparkSession, data_dir: str) -> SemanticModel:
 
 
 def users_model(spark: SparkSession, data_dir: str) -> SemanticModel:
+    """Semantic model over app users (country dimension)."""
     return SemanticModel("users", read_raw(spark, data_dir, "app_users"), "user_id",
                          dimensions={"country_code": clean_upper("country_code")})
 
@@ -146,16 +151,19 @@ def users_model(spark: SparkSession, data_dir: str) -> SemanticModel:
 # ---------------------------------------------------------------------------------------------
 
 def revenue_by_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and units by category and order month."""
     return metric_query(order_lines_model(spark, data_dir), ["revenue", "order_count", "units"],
                         ["category_name"], "order_date", "month", time_alias="order_month")
 
 
 def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order revenue and count by the customer's country."""
     return metric_by_entity(orders_model(spark, data_dir), customers_model(spark, data_dir), "customer",
                             "country_code", ["revenue", "order_count"])
 
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, orders and their ratio."""
     agg = metric_query(orders_model(spark, data_dir), ["revenue", "orders"], [], "order_date", "month",
                        time_alias="order_month")
     return ratio_metric(agg, "revenue", "orders", "average_order_value")
@@ -163,6 +171,7 @@ def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_by_segment(orders: SemanticModel, customers: SemanticModel, as_of: str,
                                days: int = 90) -> DataFrame:
+    """Monthly revenue by customer segment over the ``days`` before ``as_of``."""
     end = dt.date.fromisoformat(as_of)
     start = end - dt.timedelta(days=days)
     window = F.col("order_date").between(F.lit(start), F.lit(end))
@@ -209,18 +218,22 @@ def saved_query(spark: SparkSession, data_dir: str, name: str, as_of: str = "202
 
 
 def export_saved_query(spark: SparkSession, data_dir: str, name: str, as_of: str = "2026-03-31") -> DataFrame:
+    """Evaluate a saved query and export it as a table."""
     return saved_query(spark, data_dir, name, as_of, f"{new_run_dir(spark, 'exports')}/{name}")
 
 
 def saved_monthly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported saved question: monthly revenue by segment over 90 days."""
     return export_saved_query(spark, data_dir, "monthly_revenue_by_segment")
 
 
 def saved_sessions_by_day_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported saved question: sessions per day and platform."""
     return export_saved_query(spark, data_dir, "sessions_by_day_platform")
 
 
 def saved_dau_28d_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported saved question: daily active users per platform over 28 days."""
     return export_saved_query(spark, data_dir, "dau_28d_by_platform")
 
 

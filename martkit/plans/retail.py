@@ -55,6 +55,7 @@ def stg_order_items(lines: DataFrame) -> DataFrame:
 
 
 def stg_products(products: DataFrame) -> DataFrame:
+    """Products with the category lower-cased."""
     return products.select("product_id", "product_name", F.lower("category_name").alias("category_name"))
 
 
@@ -121,6 +122,7 @@ def fct_orders_cancel_aware(lines_fact: DataFrame) -> DataFrame:
 
 
 def customer_revenue(orders_fact: DataFrame) -> DataFrame:
+    """Gross revenue summed per customer."""
     return (orders_fact.groupBy("customer_id")
             .agg(F.sum("gross_revenue").cast(MONEY).alias("customer_revenue")))
 
@@ -215,6 +217,7 @@ def _raw(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def build_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line-level order fact."""
     lines, orders, products = _raw(spark, data_dir, "shop_order_lines", "shop_orders", "shop_products")
     return order_lines(lines, orders, products)
 
@@ -225,31 +228,38 @@ def build_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fct_orders_cancel_aware(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact with cancelled orders at zero revenue and items."""
     return fct_orders_cancel_aware(build_order_lines(spark, data_dir))
 
 
 def build_orders_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per order with normalized status and version count."""
     return orders_current_state(read_raw(spark, data_dir, "shop_orders"))
 
 
 def build_order_status_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw order status spelling with its canonical status and row count."""
     return order_status_mapping(read_raw(spark, data_dir, "shop_orders"))
 
 
 def build_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card, bank transfer and gift card amounts and the total per order."""
     return payment_pivot(read_raw(spark, data_dir, "order_payments"), ["card", "bank_transfer", "gift_card"])
 
 
 def build_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and quantity by category, product and month with subtotals."""
     return revenue_rollup(build_order_lines(spark, data_dir))
 
 
 def build_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     return top_customers(build_fct_orders(spark, data_dir), 10)
 
 
 def build_range_batch_orders(spark: SparkSession, data_dir: str, from_date: str = "2026-01-01",
                              to_date: str = "2026-01-31") -> DataFrame:
+    """Current orders of January 2026 labelled as a range reload."""
     cur = current_orders(read_raw(spark, data_dir, "shop_orders"))
     return batch_window(cur, "order_date", from_date, to_date).select(
         "order_id", "customer_id", "order_date", "status", "updated_at", "range_start", "range_end", "load_type")
@@ -362,6 +372,7 @@ def build_stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with cleaned segment and country."""
     return dim_customers(read_raw(spark, data_dir, "shop_customers"))
 
 
