@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import MONEY, clean_lower, fill_session_id, load_stamp
-from martkit.operators.history import replay_check_daily, replay_timestamp_daily
+from martkit.operators.dedup import latest_per_key
+from martkit.operators.history import replay_check_daily, replay_timestamp_daily, snapshot_check, snapshot_timestamp
 from martkit.operators.incremental import (
     additive_merge,
     delete_insert,
@@ -127,24 +128,59 @@ def orders_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 # History
 # ---------------------------------------------------------------------------------------------
 
+def snapshot_run(spark: SparkSession, history_path: str, current: DataFrame, key: str, strategy: str,
+                 check_cols: tuple[str, ...] = (), updated_at: str = "updated_at") -> DataFrame:
+    """Apply one snapshot run to the stored history table and write it back (staged, since the
+    new state reads the old one). ``strategy`` is 'check' or 'timestamp'."""
+    history = spark.read.parquet(history_path)
+    cols = history.columns
+    if strategy == "check":
+        nxt = snapshot_check(history, current, key, list(check_cols), updated_at=updated_at)
+    else:
+        nxt = snapshot_timestamp(history, current, key, updated_at)
+    return materialize_table(nxt.select(*cols), history_path)
+
+
+def _last_day(df: DataFrame, col: str):
+    return df.agg(F.max(F.to_date(col))).first()[0]
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of each order's lower-cased status, as left by one check-strategy snapshot
-    per day of ``updated_at``; written as the history table."""
+    per day of ``updated_at``. All days before the last are backfilled in one pass (equal to
+    running them one by one) and written; the last day is then applied as a snapshot run against
+    the stored history and written again."""
     orders = read_raw(spark, data_dir, "shop_orders").select(
         "order_id", F.lower("status").alias("order_status"), "updated_at")
-    hist = replay_check_daily(orders, "order_id", "updated_at", ["order_status"], ["order_status"])
-    return materialize_table(hist.select("order_id", "order_status", "valid_from", "valid_to"),
-                             f"{new_run_dir(spark, 'order_status_history')}/orders_status_history")
+    path = f"{new_run_dir(spark, 'order_status_history')}/orders_status_history"
+    last = _last_day(orders, "updated_at")
+    start_of_last = F.lit(last).cast("timestamp_ntz") if last is not None else F.lit(None).cast("timestamp_ntz")
+    earlier = orders.where(F.col("updated_at") < start_of_last) if last is not None else orders
+    hist = replay_check_daily(earlier, "order_id", "updated_at", ["order_status"], ["order_status"])
+    materialize_table(hist.select("order_id", "order_status", "valid_from", "valid_to"), path)
+    if last is None:
+        return spark.read.parquet(path)
+    current = latest_per_key(orders, "order_id", "updated_at")
+    return snapshot_run(spark, path, current, "order_id", "check", ("order_status",))
 
 
 def subscription_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of subscriptions as left by one timestamp-strategy snapshot per load day."""
+    """Type-2 history of subscriptions as left by one timestamp-strategy snapshot per load day:
+    the days before the last are backfilled in one pass and written, then the last load day is
+    applied as a snapshot run against the stored history."""
     feed = read_raw(spark, data_dir, "subscription_feed").select(
         "subscription_id", "plan_id", F.lower("status").alias("subscription_status"), "monthly_amount",
         "updated_at", "loaded_at")
-    hist = replay_timestamp_daily(feed, "subscription_id", "updated_at", "loaded_at",
-                                  ["plan_id", "subscription_status", "monthly_amount"])
-    return materialize_table(hist, f"{new_run_dir(spark, 'subscription_status_snapshot')}/subscription_history")
+    value_cols = ["plan_id", "subscription_status", "monthly_amount"]
+    path = f"{new_run_dir(spark, 'subscription_status_snapshot')}/subscription_history"
+    last = _last_day(feed, "loaded_at")
+    earlier = feed.where(F.col("loaded_at") < F.lit(last).cast("timestamp_ntz")) if last is not None else feed
+    hist = replay_timestamp_daily(earlier, "subscription_id", "updated_at", "loaded_at", value_cols)
+    materialize_table(hist, path)
+    if last is None:
+        return spark.read.parquet(path)
+    current = latest_per_key(feed.drop("loaded_at"), "subscription_id", "updated_at")
+    return snapshot_run(spark, path, current, "subscription_id", "timestamp")
 
 
 # ---------------------------------------------------------------------------------------------
