@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.llm.columns import staged
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -36,9 +38,10 @@ def drop_common_lines(df: DataFrame, text: str = "text", min_documents: int = 10
     long_enough = F.length("key") >= max(1, min_length)
     filled = df.where(F.col(text).isNotNull())
 
-    common = (filled.select(F.explode(F.array_distinct(line_keys(F.col(text)))).alias("key")).where(long_enough)
-              .groupBy(*hashes).agg(F.count(F.lit(1)).alias("documents"))
-              .where(F.col("documents") >= min_documents).select("h1", "h2"))
+    # Staged, so that the join below can split the rows of a line that is found everywhere.
+    common = staged(filled.select(F.explode(F.array_distinct(line_keys(F.col(text)))).alias("key")).where(long_enough)
+                    .groupBy(*hashes).agg(F.count(F.lit(1)).alias("documents"))
+                    .where(F.col("documents") >= min_documents).select("h1", "h2"), "common_lines")
     dropped = (filled.select(identity.alias(doc), F.posexplode(line_keys(F.col(text))).alias("at", "key"))
                .where(long_enough).select(doc, "at", *hashes).join(common, ["h1", "h2"])
                .groupBy(doc).agg(F.collect_set("at").alias(gone)))
