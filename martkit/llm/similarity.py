@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -31,7 +32,7 @@ COUNTED = 1 << 22  # shingles counted at a time when looking for frequent ones
 FREQUENT = 1 << 17  # frequent shingles known to every task
 HOT = 128  # occurrences from which a shingle is only a key together with another
 SHORT = 200  # up to this set size frequent shingles are paired
-SKETCH = 64
+SKETCH = 8  # 64-bit words
 SLOTS = 1 << 22
 
 
@@ -72,7 +73,7 @@ def frequent_shingles(df: DataFrame, text: str, width: int) -> Frequent:
 
         def counted() -> pa.RecordBatch:
             hashes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
-            return pa.record_batch([pa.array(hashes[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
+            return pa.record_batch([pa.array(hashes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
         for batch in batches:
             for part in textscan.slices(batch.column(0)):
@@ -110,25 +111,25 @@ def prefix_keys(shingles: np.ndarray, counts: np.ndarray, similarity: float) ->
 
 
 def _profiles(df: DataFrame, text: str, row_id: str, width: int, similarity: float, frequent) -> DataFrame:
-    """One row per text: its set's size, class (a hash of the set), counts by hash and prefix keys."""
+    """One row per text: its set's size, class (a hash of the set), parity sketch and prefix keys."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, class_, sketch, keys, at = [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 size.append(len(s))
                 class_.append(_class(s))
-                sketch.append(np.minimum(np.bincount((s & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH), 65535)
-                              .astype("<u2").tobytes())
+                odd = np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+                sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 k, first = prefix_keys(s, frequent.value.count(s), similarity) if len(s) else ((), ())
                 keys.append(np.asarray(k, np.uint64).view(np.int64))
                 at.append(np.asarray(first, np.int32))
             yield pa.record_batch([
-                batch.column(0), pa.array(size, pa.int64()), pa.array(class_, pa.int64()), pa.array(sketch, pa.binary()),
+                batch.column(0), pa.array(size, pa.int64()), pa.array(class_, pa.int64()), pa.array(sketch, pa.list_(pa.int64())),
                 pa.array(keys, pa.list_(pa.int64())), pa.array(at, pa.list_(pa.int32()))],
                 ["doc_id", "n", "class", "sketch", "keys", "at"])
 
     return staged(map_arrow(df.select(F.col(row_id).cast("long").alias("doc_id"), text), profile, (
-        "doc_id long, n long, class long, sketch binary, keys array<long>, at array<int>")), "shingle_profiles")
+        "doc_id long, n long, class long, sketch array<long>, keys array<long>, at array<int>")), "shingle_profiles")
 
 
 def _class(shingles: np.ndarray) -> int | None:
@@ -150,20 +151,25 @@ def _only(df: DataFrame, row_id: str, slots: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*df.columns))
 
 
+def _may_resemble(x: str, y: str, similarity: float) -> Column:
+    """Whether two sets can be similar by their sizes and sketches.
+
+    A sketch has a bit for each residue of the hashes, set when the set has an odd number of them.
+    Each shingle that only one of two sets has flips one bit, so the sketches differ in at most as
+    many bits as there are such shingles."""
+    a, b = F.col(f"{x}n"), F.col(f"{y}n")
+    flipped = reduce(Column.__add__, [F.bit_count(F.get(f"{x}sketch", F.lit(k)).bitwiseXOR(F.get(f"{y}sketch", F.lit(k))))
+                                      for k in range(SKETCH)])
+    return (F.least(a, b) >= similarity * F.greatest(a, b) - 1e-9) & (
+        flipped <= (a + b) * ((1 - similarity) / (1 + similarity)) + 1e-6)
+
+
 def _similar(pairs: DataFrame, classes: DataFrame, df: DataFrame, text: str, row_id: str, width: int,
              similarity: float) -> DataFrame:
     """Those pairs (a, b) of classes whose sets are similar."""
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Counts by hash differ by at most the number of shingles that only one of the sets has.
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").astype(int).reshape(-1, SKETCH) for c in ("a_sketch", "b_sketch"))
-            total = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
-            most = total * (1 - similarity) / (1 + similarity) + 1e-6
-            yield batch.filter(pa.array(np.abs(a - b).sum(1) <= most)).select(["a", "b", "a_slot", "b_slot"])
-
     for side in "ab":
         pairs = pairs.join(classes.select(*[F.col(c).alias(f"{side}_{c}".replace("_class", "")) for c in classes.columns]), side)
-    pairs = staged(map_arrow(pairs, near, "a long, b long, a_slot long, b_slot long"), "candidate_pairs")
+    pairs = staged(pairs.where(_may_resemble("a_", "b_", similarity)).select("a", "b", "a_slot", "b_slot"), "candidate_pairs")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,11 +215,8 @@ def similar_groups(df: DataFrame, text: str = "text", row_id: str = "doc_id", wi
               .where("first.class < last").select("key", "first"))
     members = staged(filed.join(shared, "key").distinct(), "shared_keys")
 
-    def sizes_fit(x: Column, y: Column) -> Column:
-        return F.least(x, y) >= similarity * F.greatest(x, y) - 1e-9
-
     check = (classes, df, text, row_id, width, similarity)
-    first = members.where((F.col("class") != F.col("first.class")) & sizes_fit(F.col("n"), F.col("first.n")))
+    first = members.where(F.col("class") != F.col("first.class"))
     links = _similar(first.select(F.col("class").alias("a"), F.col("first.class").alias("b")).distinct(), *check)
 
     roots = connected_components(links)
@@ -222,12 +225,12 @@ def similar_groups(df: DataFrame, text: str = "text", row_id: str = "doc_id", wi
     open_keys = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
                  .agg(F.max(F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("roots"))
                  .where("roots > 1").select("key", F.col("most.root").alias("main")))
-    placed = staged(placed.join(open_keys, "key"), "open_keys")
+    placed = staged(placed.join(open_keys, "key").join(classes.select("class", "sketch"), "class"), "open_keys")
     x, y = placed.where("root != main").alias("x"), placed.alias("y")
     needed = similarity / (1 + similarity) * (F.col("x.n") + F.col("y.n"))
     rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
-                   & sizes_fit(F.col("x.n"), F.col("y.n"))
-                   & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= needed - 1e-6))
+                   & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= needed - 1e-6)
+                   & _may_resemble("x.", "y.", similarity))
             .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct())
     more = _similar(rest, *check)
     if not more.isEmpty():
