@@ -10,7 +10,7 @@ cost is a few steps per merge however long the pre-token is.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from heapq import heappop, heappush
 
 import numpy as np
@@ -22,7 +22,9 @@ from martkit.llm.columns import Shared, add_arrow_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 9  # ranks per bitmap block, as a power of two
-CACHED_CHUNKS = 300_000
+LAST = (1 << BLOCK) - 1
+CACHED_CHUNKS = 100_000
+CACHED_PIECES = 250_000
 CACHED_LENGTH = 48
 
 
@@ -43,49 +45,45 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     buckets: dict[int, list[int]] = {}
     blocks: dict[int, int] = {}
     filled = 0
-
-    def wait(at: int, rank: int) -> None:
-        nonlocal filled
-        pair[at] = rank
-        if rank in buckets:
-            heappush(buckets[rank], at)
+    changed = range(n - 1)
+    while True:
+        for at in changed:
+            if at < 0:
+                continue
+            end = after[at]
+            rank = rank_of(piece[at:after[end]]) if end < n else None
+            if rank is None:
+                pair[at] = -1
+                continue
+            pair[at] = rank
+            if rank in buckets:
+                heappush(buckets[rank], at)
+            else:
+                buckets[rank] = [at]
+                block = rank >> BLOCK
+                blocks[block] = blocks.get(block, 0) | 1 << (rank & LAST)
+                filled |= 1 << block
+        while filled:
+            block = (filled & -filled).bit_length() - 1
+            bits = blocks[block]
+            rank = (block << BLOCK) + (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            at = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                blocks[block] = bits = bits & bits - 1
+                if not bits:
+                    filled &= filled - 1
+            if pair[at] == rank:
+                break
         else:
-            buckets[rank] = [at]
-            block = rank >> BLOCK
-            blocks[block] = blocks.get(block, 0) | 1 << (rank & (1 << BLOCK) - 1)
-            filled |= 1 << block
-
-    for at in range(n - 1):
-        rank = rank_of(piece[at:at + 2])
-        if rank is not None:
-            wait(at, rank)
-    while filled:
-        block = (filled & -filled).bit_length() - 1
-        bits = blocks[block]
-        rank = (block << BLOCK) + (bits & -bits).bit_length() - 1
-        bucket = buckets[rank]
-        at = heappop(bucket)
-        if not bucket:
-            del buckets[rank]
-            blocks[block] = bits = bits & bits - 1
-            if not bits:
-                filled &= filled - 1
-        if pair[at] != rank:
-            continue
+            break
         gone = after[at]
         end = after[at] = after[gone]
-        pair[gone] = pair[at] = -1
+        pair[gone] = -1
         if end < n:
             before[end] = at
-            rank = rank_of(piece[at:after[end]])
-            if rank is not None:
-                wait(at, rank)
-        at_left = before[at]
-        if at_left >= 0:
-            rank = rank_of(piece[at_left:end])
-            pair[at_left] = -1
-            if rank is not None:
-                wait(at_left, rank)
+        changed = (before[at], at)
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:after[at]]])
@@ -93,20 +91,25 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Chunks(dict):
-    """Encoded chunks of text by their characters; forgets all of them when full."""
+class Recent(dict):
+    """Results of a function by its argument. When ``most`` are held, they become the older half,
+    from which those still in use return."""
 
-    def __init__(self, encoder: Encoder, lead: str):
+    def __init__(self, function: Callable[[str], bytes], most: int):
         super().__init__()
-        self.encoder, self.lead = encoder, lead
+        self.function, self.most, self.older = function, most, {}
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.encoder.encode_chunk(self.lead + chunk)
-        if len(chunk) <= CACHED_LENGTH:
-            if len(self) >= CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = ids
-        return ids
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+            if len(key) > CACHED_LENGTH:
+                return value
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
 
 
 class Encoder:
@@ -120,13 +123,14 @@ class Encoder:
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.cut = pattern == SPLIT_PATTERN
-        self.first, self.later = _Chunks(self, ""), _Chunks(self, " ")
+        self.pieces = Recent(self.encode_piece, CACHED_PIECES)
+        self.chunks = Recent(lambda chunk: self.encode_chunk(" " + chunk), CACHED_CHUNKS)
+
+    def encode_piece(self, piece: str) -> bytes:
+        return np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
 
     def encode_chunk(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(text):
-            ids += merge(piece.encode(), self.ranks)
-        return np.array(ids, "<u4").tobytes()
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -134,7 +138,7 @@ class Encoder:
         if not self.cut or self.UNCUT.search(text):
             return self.encode_chunk(text)
         head, *rest = text.split(" ")
-        return self.first[head] + b"".join(map(self.later.__getitem__, rest))
+        return self.encode_chunk(head) + b"".join(map(self.chunks.__getitem__, rest))
 
 
 class Decoder:

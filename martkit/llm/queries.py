@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, decontamination, language, line_dedup, packing, quality, sharding, similarity, toxicity
+from martkit.llm import bpe, decontamination, language, line_dedup, packing, quality, repeats, sharding, similarity, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -36,6 +36,12 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated 400-byte passages from all documents; a digest of the bytes that stay."""
+    return repeats.drop_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document's ids into Arrow files and read the documents back from them."""
     manifest = packing.write_sequences(table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))

@@ -32,7 +32,7 @@ COUNTED = 1 << 22  # shingles counted at a time when looking for frequent ones
 FREQUENT = 1 << 17  # frequent shingles known to every task
 HOT = 128  # occurrences from which a shingle is only a key together with another
 SHORT = 200  # up to this set size frequent shingles are paired
-SKETCH = 8  # 64-bit words
+SKETCH = 4  # 64-bit words
 SLOTS = 1 << 22
 
 
@@ -222,9 +222,11 @@ def similar_groups(df: DataFrame, text: str = "text", row_id: str = "doc_id", wi
     roots = connected_components(links)
     placed = members.drop("first").join(roots.withColumnRenamed("id", "class"), "class", "left").withColumn(
         "root", F.coalesce("root", "class"))
+    # Two classes alone under a key have been compared already.
     open_keys = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
-                 .agg(F.max(F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("roots"))
-                 .where("roots > 1").select("key", F.col("most.root").alias("main")))
+                 .agg(F.max(F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("roots"),
+                      F.sum("size").alias("classes"))
+                 .where("roots > 1 and classes > 2").select("key", F.col("most.root").alias("main")))
     placed = staged(placed.join(open_keys, "key").join(classes.select("class", "sketch"), "class"), "open_keys")
     x, y = placed.where("root != main").alias("x"), placed.alias("y")
     needed = similarity / (1 + similarity) * (F.col("x.n") + F.col("y.n"))

@@ -13,8 +13,8 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martkit.llm import (bpe, decontamination, language, line_dedup, packing, quality, queries, sharding, similarity,
-                         toxicity)
+from martkit.llm import (bpe, decontamination, language, line_dedup, packing, quality, queries, repeats, sharding,
+                         similarity, toxicity)
 from martkit.llm.components import connected_components
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -147,6 +147,21 @@ def test_common_lines_are_dropped(spark):
     assert line_dedup.drop_common_lines(all_empty(df)).count() == 0
 
 
+@pytest.mark.parametrize("width", [8, 40])
+def test_repeated_passages_are_removed(spark, width):
+    base = made_up(30, seed=6, size=60)
+    texts = [*base, base[0], base[1][:90], "new " + base[2][7:] + base[3], base[4][:width], "é" * 60, "ab" * 50, *ODD_TEXTS]
+    df = frame(spark, texts)
+    data = [(t or "").encode() for t in texts]
+    seen = Counter(d[i:i + width] for d in data for i in range(len(d) - width + 1))
+    want = Counter()
+    for row, d in zip(df.collect(), data, strict=True):
+        gone = {k for i in range(len(d) - width + 1) if seen[d[i:i + width]] > 1 for k in range(i, i + width)}
+        want[row.doc_id, len(d), len(gone), sum(k - 1 not in gone for k in gone), bytes(c for k, c in enumerate(d) if k not in gone)] += 1
+    assert Counter((*r[:4], bytes(r.kept)) for r in repeats.drop_repeats(df, width=width).collect()) == want
+    assert repeats.drop_repeats(all_empty(df)).count() == 0
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rng = random.Random(2)
     rows = [(i // 2 if i % 5 else None, rng.choice([None, 0, 1, 5, 90])) for i in range(2000)]
