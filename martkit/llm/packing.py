@@ -9,7 +9,6 @@ there. The file's footer metadata describes the documents: their ids and their f
 from __future__ import annotations
 
 import io
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -37,24 +36,43 @@ class ChunkedTokenizer:
     never join across it."""
 
     def __init__(self, definition: str):
-        self.encode_batch = Tokenizer.from_str(definition).encode_batch
+        tokenizer = Tokenizer.from_str(definition)
+        self.encode_batch = tokenizer.encode_batch_fast
+        # A special token is found before anything else, so it keeps joined chunks apart.
+        special = [(k, t.content) for k, t in tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.border_id, self.border = max(special, default=(-1, ""))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
+        if not self.border or any(self.border in chunk for chunk in chunks):
+            for e in self.encode_batch(chunks, add_special_tokens=False):
+                yield np.array(e.ids, "<u4").tobytes()
+            return
+        for e in self.encode_batch([self.border.join(chunks)], add_special_tokens=False):
+            ids = np.array(e.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for end in [*(4 * np.flatnonzero(ids == self.border_id)).tolist(), len(data)]:
+                yield data[start:end]
+                start = end + 4
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text, followed by ``end_id``."""
         end = np.array([end_id], "<u4").tobytes()
-        cut = [re.split("[ \n]", text) if text else [] for text in texts]
-        fresh = list(set().union(*cut) - self.known.keys())
-        if len(self.known) + len(fresh) > CACHED_CHUNKS:
-            self.known = {}
-            fresh = list(set().union(*cut))
-        found = self.known
-        found.update((chunk, np.array(e.ids, "<u4").tobytes()) for chunk, e in zip(
-            fresh, self.encode_batch(fresh, add_special_tokens=False), strict=True))
-        result = [b"".join(map(found.__getitem__, chunks)) + end for chunks in cut]
+        cut = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
+        if len(self.known) > CACHED_CHUNKS:
+            self.older, self.known = self.known, {}
+        missing = set().union(*cut) - self.known.keys()
+        used = missing & self.older.keys()
+        self.known.update((chunk, self.older[chunk]) for chunk in used)
+        fresh = list(missing - used)
+        for first in range(0, len(fresh), 200):
+            some = fresh[first:first + 200]
+            self.known.update(zip(some, self._encode_chunks(some), strict=True))
+        result = [b"".join(map(self.known.__getitem__, chunks)) + end for chunks in cut]
         for chunk in fresh:
             if len(chunk) > CACHED_LENGTH:
-                del found[chunk]
+                del self.known[chunk]
         return result
 
 
