@@ -80,11 +80,16 @@ def _histograms(df: DataFrame, text: str, vocabulary: list[str]) -> DataFrame:
     classes = [F.length(f"__left{k}") - F.length(f"__left{k + 1}") for k in range(last)] + [F.length(f"__left{last}")]
     df = df.withColumn("class_share", F.when(size > 0, F.array(*[c / size for c in classes])))
     df = df.drop(*[f"__left{k}" for k in range(last + 1)])
-    df = df.withColumn("__common", F.filter("__words", lambda w: F.lower(w).isin(vocabulary)))
-    n, found = F.size("__words"), F.size("__common")
-    df = df.withColumn("__common", F.transform("__common", F.lower))
-    counts = [found - F.size(F.array_remove("__common", w)) for w in vocabulary] + [n - found]
-    return df.withColumn("word_share", F.when(n > 0, F.array(*[c / n for c in counts]))).drop("__common")
+    # The common words of a text as one string with a space on each side of each word: removing a
+    # word shortens it by the word's occurrences.
+    common = F.filter(F.split(F.lower(whole), WHITE_SPACE), lambda w: w.isin(vocabulary))
+    df = df.withColumn("__common", F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" ")))
+    n, size = F.size("__words"), F.octet_length("__common")
+    counts = [(size - F.octet_length(F.replace("__common", F.lit(f" {w} "), F.lit("")))) / (len(w.encode()) + 2) for w in vocabulary]
+    df = df.withColumn("__counts", F.array(*counts))
+    total = F.aggregate("__counts", F.lit(0.0), lambda a, x: a + x)
+    shares = F.transform(F.concat("__counts", F.array(n - total)), lambda c: c / n)
+    return df.withColumn("word_share", F.when(n > 0, shares)).drop("__common", "__counts")
 
 
 def _distance(share: Column, reference: list[float]) -> Column:
