@@ -114,14 +114,9 @@ def quality_report(checks: Sequence[Check]) -> DataFrame:
     return out.select("test_name", "failures", status.alias("status"))
 
 
-def store_failures(failing_rows: DataFrame, path: str, limit: int | None = None,
-                   order_by: Sequence[str] | None = None) -> str:
-    """Save a check's failing rows for triage, replacing the previous copy. ``limit`` caps the
-    stored sample (ordered by ``order_by`` for a stable sample); the check's count is unaffected."""
-    rows = failing_rows
-    if limit is not None:
-        rows = rows.orderBy(*(order_by or rows.columns)).limit(limit)
-    rows.write.mode("overwrite").parquet(path)
+def store_failures(failing_rows: DataFrame, path: str) -> str:
+    """Save all failing rows of a check for triage, replacing the previous copy."""
+    failing_rows.write.mode("overwrite").parquet(path)
     return path
 
 

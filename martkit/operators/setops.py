@@ -52,11 +52,9 @@ def seed_lookup(df: DataFrame, seed: DataFrame, on: str, seed_key: str, mapped:
                 fallback: dict[str, Column] | None = None) -> DataFrame:
     """Map raw values to canonical ones through a small lookup (a seed), matching the stored
     value exactly. ``mapped`` names the seed columns to bring in (seed column -> output column);
-    unmatched rows get ``fallback[output]`` when given, else NULL. A seed is broadcast once its
-    size has been checked (see ``bounded_broadcast``)."""
-    from martkit.operators.joins import bounded_broadcast
+    unmatched rows get ``fallback[output]`` when given, else NULL."""
     cols = [F.col(seed_key).alias("_seed_key")] + [F.col(c).alias(f"_seed_{c}") for c in mapped]
-    joined = df.join(bounded_broadcast(seed.select(*cols)), df[on] == F.col("_seed_key"), "left")
+    joined = df.join(seed.select(*cols), df[on] == F.col("_seed_key"), "left")
     fallback = fallback or {}
     out = [F.col(c) for c in df.columns if c not in mapped.values()]
     for c, name in mapped.items():

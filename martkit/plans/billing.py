@@ -19,7 +19,6 @@ from pyspark.sql.window import Window
 
 from martkit.functions import MONEY, clean_lower, is_positive_int, is_valid_plan_code, month_start, register_sql_functions
 from martkit.operators.dedup import latest_per_key, one_per_key
-from martkit.operators.joins import bounded_broadcast
 from martkit.operators.ordered import neighbour_values
 from martkit.operators.temporal import asof_join, daily_state, state_as_of, version_intervals
 from martkit.sources.tables import read_raw
@@ -98,10 +97,10 @@ def fct_mrr(feed: DataFrame) -> DataFrame:
 def mrr_basis(states: DataFrame, plans: DataFrame) -> DataFrame:
     """Current states classified as committed and active, with the plan tier attached.
 
-    The plan catalogue is a short fixed list; it is broadcast once its size is checked."""
+    The plan catalogue is a short fixed list, which the optimizer broadcasts by its size."""
     tiers = stg_plans(plans).select("plan_id", "plan_tier")
     flags = status_flags()
-    return (states.join(bounded_broadcast(tiers), "plan_id", "left")
+    return (states.join(tiers, "plan_id", "left")
             .withColumns({"subscription_status": F.lower("status"),
                           "contributes_to_committed_mrr": flags["is_committed"],
                           "contributes_to_active_mrr": flags["is_active"]}))

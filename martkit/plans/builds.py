@@ -30,6 +30,7 @@ from martkit.operators.quality import (
     quality_report,
 )
 from martkit.plans import billing, events, retail
+from martkit.plans.checks import ACCEPTED_EVENT_NAMES
 from martkit.plans.maintenance import refresh_dau, refresh_order_fact
 from martkit.session import new_run_dir
 from martkit.sinks import append_rows, materialize_table, materialize_view, path_exists
@@ -76,8 +77,7 @@ def events_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     report = quality_report([
         Check("stg_events_event_id_unique", check_unique(staged, "event_id")),
         Check("stg_events_event_name_accepted",
-              check_accepted_values(staged, "event_name", ("page_view", "add_to_cart", "checkout", "purchase",
-                                                           "search", "login", "logout", "view_item")),
+              check_accepted_values(staged, "event_name", ACCEPTED_EVENT_NAMES),
               severity="warn"),
     ])
     materialize_table(report, f"{root}/test_results")

@@ -18,7 +18,6 @@ from pyspark.sql.window import Window
 
 from martkit.functions import clean_lower, clean_upper, fill_session_id, format_duration, micros_between, week_start
 from martkit.operators.dedup import earliest_per_key
-from martkit.operators.joins import bounded_broadcast
 from martkit.operators.sessions import sessionize
 from martkit.sources.files import packaged_seed
 from martkit.sources.tables import read_raw
@@ -261,10 +260,10 @@ def event_name_canonical(events: DataFrame, name_map: DataFrame) -> DataFrame:
     """Distinct events per raw event-name spelling with its canonical name and group.
 
     The lookup matches the stored value exactly; unmatched names fall back to lower(trim(raw)).
-    The lookup is a seed, broadcast once its size is checked."""
+    The optimizer broadcasts the lookup by its size."""
     counts = events.groupBy(F.col("event_name").alias("raw_event_name")).agg(
         F.count_distinct("event_id").alias("event_count"))
-    return (counts.join(bounded_broadcast(name_map), "raw_event_name", "left")
+    return (counts.join(name_map, "raw_event_name", "left")
             .select("raw_event_name",
                     F.coalesce("canonical_event_name", clean_lower("raw_event_name")).alias("canonical_event_name"),
                     "event_group", "event_count"))

@@ -291,8 +291,9 @@ def microbatch(spark: SparkSession, target_path: str, source: DataFrame, model,
 
     Slices are half-open UTC days, processed in time order, ``slices_per_job`` at a time (the
     model never mixes slices, so a group of slices is one job). Each run redoes the ``lookback``
-    slices before its start; an explicit ``start`` and ``end`` backfill that range. Finished
-    slices are logged next to the target, so a stopped run resumes at the first unfinished slice.
+    slices before its start; an explicit ``start`` and ``end`` backfill that range. Every finished
+    slice is logged next to the target, so a run resumes at the first unfinished slice, also after
+    a backfill of later ones.
     A slice that yields no rows is cleared. Returns the slices processed."""
     log_path = f"{target_path}._slices"
     first = dt.date.fromisoformat(begin)
@@ -304,8 +305,10 @@ def microbatch(spark: SparkSession, target_path: str, source: DataFrame, model,
     if start is not None:
         resume = dt.date.fromisoformat(start)
     elif path_exists(spark, log_path):
-        done = spark.read.parquet(log_path).agg(F.max("slice")).first()[0]
-        resume = (done + dt.timedelta(days=1)) if done is not None else first
+        done = {r["slice"] for r in spark.read.parquet(log_path).distinct().collect()}
+        resume = first
+        while resume in done:
+            resume += dt.timedelta(days=1)
     else:
         resume = first
     resume = max(first, resume - dt.timedelta(days=lookback)) if start is None else resume
@@ -320,14 +323,16 @@ def microbatch(spark: SparkSession, target_path: str, source: DataFrame, model,
         overwrite_partitions(rows, target_path, [partition_col])
         present = {r[0] for r in rows.select(partition_col).distinct().collect()}
         rows.unpersist()
+        finished = []
         d = day
         while d <= group_end:
+            finished.append((d,))
             part = f"{target_path}/{partition_col}={d.isoformat()}"
             if d not in present and path_exists(spark, part):
                 rows.limit(0).drop(partition_col).write.mode("overwrite").parquet(part)
             processed.append(d.isoformat())
             d += dt.timedelta(days=1)
-        spark.createDataFrame([(group_end,)], "slice date").write.mode("append").parquet(log_path)
+        spark.createDataFrame(finished, "slice date").coalesce(1).write.mode("append").parquet(log_path)
         day = group_end + dt.timedelta(days=1)
     return processed
 

@@ -140,19 +140,11 @@ def top_customers(orders_fact: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(w.cast("int").alias("rank_no"), "customer_id", "customer_revenue")
 
 
-def payment_pivot(payments: DataFrame, methods: list[str] | None = None, max_methods: int = 50) -> DataFrame:
+def payment_pivot(payments: DataFrame, methods: list[str]) -> DataFrame:
     """One row per order: ``<method>_amount`` per listed method plus ``total_amount``.
 
-    Methods match exactly. The total covers every payment whatever its method. When no list is
-    given the methods are discovered from the data, refusing more than ``max_methods`` values so
-    that a dirty column cannot explode the width of the table."""
+    Methods match exactly. The total covers every payment whatever its method."""
     amount = cents_to_currency("amount_cents")
-    if methods is None:
-        found = (payments.select("payment_method").where(F.col("payment_method").isNotNull())
-                 .distinct().limit(max_methods + 1).collect())
-        if len(found) > max_methods:
-            raise ValueError(f"more than {max_methods} payment methods; pass them explicitly")
-        methods = sorted(r[0] for r in found)
     aggs = [F.sum(F.when(F.col("payment_method") == F.lit(m), amount)).cast(MONEY).alias(f"{m}_amount")
             for m in methods]
     return payments.groupBy("order_id").agg(*aggs, F.sum(amount).cast(MONEY).alias("total_amount"))

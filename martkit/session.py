@@ -37,13 +37,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2, max_partitions: int = 100_000) -> dict:
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict:
     """Settings sized for a job reading ``input_bytes`` so that every task's share fits in
     executor memory: enough initial shuffle partitions for ``partition_bytes`` per partition
     (adaptive execution then coalesces small ones to the same advisory size), file splits of the
     same size, and skew detection at five times the median partition. Pass the result as
     ``extra_conf`` to ``build_session`` or set it on a running session."""
-    partitions = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(8, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

@@ -132,26 +132,25 @@ def partitioned_write(df: DataFrame, path: str, partition_col: str, sort_by: Seq
                       mode: str = "overwrite") -> None:
     """Write a table partitioned by day or month of ``partition_col`` with rows ordered inside.
 
+    Months are kept in a column of their own, ``<partition_col>_month``; the dates stay as they are.
+
     Rows are rebalanced by the partition value: adaptive execution gives each partition value
     few, evenly sized tasks, splitting a hot day across several tasks and merging small days, so
     partitions get few files and no task carries a skewed day alone; ``maxRecordsPerFile`` bounds
     file size as well. Rows are sorted within each task by the partition value, then
     ``cluster_by`` and ``sort_by``, so each file is ordered and its min/max statistics prune."""
+    name, out = partition_col, df
     if grain == "month":
-        part = F.trunc(F.col(partition_col), "month")
-    else:
-        part = F.col(partition_col)
-    name = partition_col
-    out = df.withColumn(name, part) if grain == "month" else df
+        name = f"{partition_col}_month"
+        out = df.withColumn(name, F.trunc(partition_col, "month"))
     ordered = out.hint("rebalance", name).sortWithinPartitions(name, *cluster_by, *sort_by)
     (ordered.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(name).parquet(path))
 
 
-def file_export(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> str:
+def file_export(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write a result as parquet, CSV (with header) or JSON lines, replacing an earlier export."""
-    out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     elif fmt == "json":
