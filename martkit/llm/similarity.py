@@ -33,6 +33,7 @@ FREQUENT = 1 << 17  # frequent shingles known to every task
 HOT = 128  # occurrences from which a shingle is only a key together with another
 SHORT = 200  # up to this set size frequent shingles are paired
 SKETCH = 4  # 64-bit words
+LONG = 600  # set size from which a second sketch of 256 counts is kept
 SLOTS = 1 << 22
 
 
@@ -114,28 +115,34 @@ def _profiles(df: DataFrame, text: str, row_id: str, width: int, similarity: flo
     """One row per text: its set's size, class (a hash of the set), parity sketch and prefix keys."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, class_, sketch, keys, at = [], [], [], [], []
+            size, class_, sketch, counts, keys, at = [], [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 size.append(len(s))
                 class_.append(_class(s))
                 odd = np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
                 sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                counts.append(_counts(s) if len(s) >= LONG else b"")
                 k, first = prefix_keys(s, frequent.value.count(s), similarity) if len(s) else ((), ())
                 keys.append(np.asarray(k, np.uint64).view(np.int64))
                 at.append(np.asarray(first, np.int32))
             yield pa.record_batch([
                 batch.column(0), pa.array(size, pa.int64()), pa.array(class_, pa.int64()), pa.array(sketch, pa.list_(pa.int64())),
+                pa.array(counts, pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())), pa.array(at, pa.list_(pa.int32()))],
-                ["doc_id", "n", "class", "sketch", "keys", "at"])
+                ["doc_id", "n", "class", "sketch", "counts", "keys", "at"])
 
     return staged(map_arrow(df.select(F.col(row_id).cast("long").alias("doc_id"), text), profile, (
-        "doc_id long, n long, class long, sketch array<long>, keys array<long>, at array<int>")), "shingle_profiles")
+        "doc_id long, n long, class long, sketch array<long>, counts binary, keys array<long>, at array<int>")), "shingle_profiles")
 
 
 def _class(shingles: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
 
 
+def _counts(shingles: np.ndarray) -> bytes:
+    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256), 65535).astype("<u2").tobytes()
+
+
 def _slot(row_id: Column) -> Column:
     return F.pmod(F.xxhash64(row_id), F.lit(SLOTS))
 
@@ -167,9 +174,22 @@ def _may_resemble(x: str, y: str, similarity: float) -> Column:
 def _similar(pairs: DataFrame, classes: DataFrame, df: DataFrame, text: str, row_id: str, width: int,
              similarity: float) -> DataFrame:
     """Those pairs (a, b) of classes whose sets are similar."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counts of hashes by their first byte differ by at most the shingles that only one set has.
+        for batch in batches:
+            good = []
+            for x, y, n in zip(*(batch.column(c).to_pylist() for c in ("a_counts", "b_counts", "n")), strict=True):
+                x, y = (np.frombuffer(v or b"", "<u2").astype(np.int64) for v in (x, y))
+                good.append(len(x) != len(y) or np.abs(x - y).sum() <= n * (1 - similarity) / (1 + similarity) + 1e-6)
+            yield batch.filter(pa.array(good, pa.bool_())).select(["a", "b", "a_slot", "b_slot"])
+
+    for side in "ab":
+        pairs = pairs.join(classes.select(F.col("class").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n", "sketch", "slot")]), side)
+    pairs = pairs.where(_may_resemble("a_", "b_", similarity)).select("a", "b", "a_slot", "b_slot", (F.col("a_n") + F.col("b_n")).alias("n"))
     for side in "ab":
-        pairs = pairs.join(classes.select(*[F.col(c).alias(f"{side}_{c}".replace("_class", "")) for c in classes.columns]), side)
-    pairs = staged(pairs.where(_may_resemble("a_", "b_", similarity)).select("a", "b", "a_slot", "b_slot"), "candidate_pairs")
+        long_sets = classes.where(F.col("n") >= LONG).select(F.col("class").alias(side), F.col("counts").alias(f"{side}_counts"))
+        pairs = pairs.join(long_sets, side, "left")
+    pairs = staged(map_arrow(pairs, near, "a long, b long, a_slot long, b_slot long"), "candidate_pairs")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +228,8 @@ def similar_groups(df: DataFrame, text: str = "text", row_id: str = "doc_id", wi
     frequent = df.sparkSession.sparkContext.broadcast(frequent_shingles(df, text, width))
     profiles = _profiles(df, text, row_id, width, similarity, frequent)
     classes = (profiles.where("class is not null").groupBy("class")
-               .agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min(_slot(F.col("doc_id"))).alias("slot")))
+               .agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"),
+                    F.first("counts").alias("counts"), F.min(_slot(F.col("doc_id"))).alias("slot")))
     filed = profiles.select("class", "n", F.explode(F.arrays_zip("keys", "at")).alias("k")).select(
         F.col("k.keys").alias("key"), "class", "n", F.col("k.at").alias("at"))
     shared = (filed.groupBy("key").agg(F.min(F.struct("class", "n")).alias("first"), F.max("class").alias("last"))

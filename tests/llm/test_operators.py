@@ -235,6 +235,7 @@ def brute_groups(rows, width, similarity_):
 @pytest.mark.parametrize("width, limit, hot", [(3, 0.9, 128), (5, 0.8, 4), (1, 0.5, 4)])
 def test_similar_groups_match_all_pairs(spark, monkeypatch, width, limit, hot):
     monkeypatch.setattr(similarity, "HOT", hot)
+    monkeypatch.setattr(similarity, "LONG", 100)
     rng = random.Random(width)
     base = made_up(12, seed=width, size=260, words=900) + made_up(12, seed=9, size=9, words=40)
     texts = [*ODD_TEXTS[:-1], "a b", "A  b", "b a"]
