@@ -3,6 +3,7 @@ distribution of character classes and common words."""
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -101,15 +102,24 @@ def _distance(share: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
+def _distance_without_words(reference: list[float]) -> float:
+    """Distance between a reference of common words and a text that has none of them."""
+    rest = reference[-1]
+    both = math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0.0)
+    return math.sqrt(max(0.0, both + sum(reference[:-1])) / 2)
+
+
 def judge_quality(df: DataFrame, text: str = "text", language: str = "lang", min_words: int = 50,
-                  max_repeated: int = 50, max_class_distance: float = 0.2, max_word_distance: float = 0.55) -> DataFrame:
+                  max_repeated: int = 50, max_class_distance: float = 0.2, max_word_distance: float = 0.75) -> DataFrame:
     """Measure each row and decide whether its text is kept; texts themselves are not returned.
 
     ``base_failed`` holds for texts under ``min_words`` words or with over ``max_repeated`` percent
     of their words in repeated three-word windows. The other texts are compared with a reference
     per language, the mean histogram of all its texts that pass the base rules: a text whose
     character classes or common words lie further than the allowed Jensen-Shannon distance from
-    every language's reference isn't kept. A language without such texts has no reference; with no
+    every language's reference isn't kept. ``max_word_distance`` is a part of the distance at which a
+    text without any common word lies from the same reference, and what chance adds to the distance
+    of a text with few words isn't counted. A language without such texts has no reference; with no
     reference at all, the base rules decide. Columns of ``df`` with the names of new ones are
     replaced; NULL and empty texts have no words and fail the base rules.
     """
@@ -129,14 +139,22 @@ def judge_quality(df: DataFrame, text: str = "text", language: str = "lang", min
     split = len(CHARACTER_CLASSES) + 1
     vectors = [[found[i] for i in sorted(found)] for found in references.values()]
 
-    def nearest(share: str, part: slice) -> Column:
-        distances = [_distance(F.col(share), v[part]) for v in vectors]
-        return reduce(F.least, distances[1:], distances[0]) if distances else F.lit(0.0)
+    def distances(share: str, part: slice) -> list[Column]:
+        return [_distance(F.col(share), v[part]) for v in vectors]
+
+    def least(values: list[Column]) -> Column:
+        return reduce(F.least, values[1:], values[0]) if values else F.lit(0.0)
 
-    return (measured.withColumns({"class_distance": nearest("class_share", slice(0, split)),
-                                  "word_distance": nearest("word_share", slice(split, None))})
+    # A sample of n words lies, squared, about (different words - 1) / (8 n ln 2) from its own source.
+    chance = (F.size(F.filter("word_share", lambda x: x > 0)) - 1) / (8 * math.log(2) * F.col("n_words"))
+    words = slice(split, None)
+    measured = measured.withColumn("__distances", F.array(*distances("word_share", words)).cast("array<double>"))
+    near = [F.pow(F.get("__distances", F.lit(i)), 2) - chance <= (max_word_distance * _distance_without_words(v[words])) ** 2
+            for i, v in enumerate(vectors)]
+    return (measured.withColumns({"class_distance": least(distances("class_share", slice(0, split))),
+                                  "word_distance": least([F.get("__distances", F.lit(i)) for i in range(len(vectors))])})
             .withColumn("kept", ~F.col("base_failed") & (F.col("class_distance") <= max_class_distance)
-                        & (F.col("word_distance") <= max_word_distance))
-            .select(*[c for c in rest if c in measured.columns and c not in ("class_share", "word_share")],
+                        & reduce(Column.__or__, near, F.lit(not near)))
+            .select(*[c for c in rest if c in measured.columns and c not in ("class_share", "word_share", "__distances")],
                     *[c for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                                   "class_distance", "word_distance", "kept") if c not in rest]))

@@ -209,6 +209,25 @@ def test_quality_measures_and_verdicts(spark):
     assert quality.judge_quality(all_empty(frame(spark, texts, lang=["en"] * len(texts)))).count() == 0
 
 
+def test_texts_without_common_words_are_not_kept(spark):
+    rng = random.Random(5)
+    common = quality.COMMON_WORDS["en"].split()
+    every = {w for line in quality.COMMON_WORDS.values() for w in line.split()}
+    others = sorted(set(" ".join(made_up(40)).split()) - every)
+
+    def text(n, n_common):
+        # As in real texts, the first common words are far more frequent than the last ones.
+        words = rng.choices(common, [1 / k for k in range(1, len(common) + 1)], k=n_common) + rng.choices(others, k=n - n_common)
+        return " ".join(rng.sample(words, n))
+
+    prose = [text(n, n // 4) for n in (60, 100, 200, 400, 1000) for _ in range(20)]
+    lists = [text(n, 0) for n in (60, 100, 200, 400, 1000)]
+    rows = quality.judge_quality(spark.createDataFrame(
+        [(i, t, "en") for i, t in enumerate(prose + lists)], "doc_id long, text string, lang string")).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == set(range(len(prose)))
+
+
 def brute_groups(rows, width, similarity_):
     """Component of each row by comparing all pairs."""
     def grams(text):
