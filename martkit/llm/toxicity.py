@@ -3,6 +3,9 @@
 The chain has one linear model per category, in a fixed order. Each model sees the text's features
 and the probabilities of all earlier categories. In training these are out-of-fold predictions, so
 a later model learns how far it can trust the earlier ones on texts that they haven't seen.
+
+A feature's value is how often a fragment occurs per length of text. Whether it occurs at all says
+little: a long text holds many fragments by chance.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ BITS = 20
 FEATURES = 400
 FOLDS = 4
 PENALTY = 1.0
+PER_BYTES = 1000  # fragments are counted per so many bytes
+SHORT = 500  # bytes that a shorter text counts as, or one fragment would decide on it
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[ord("A"):ord("Z") + 1] += np.uint64(32)
 _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -52,6 +57,10 @@ def _features(part: textscan.Slice) -> tuple[np.ndarray, np.ndarray]:
     return row[:n][inside], (textscan.mixed(code[inside]) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def _rates(counts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return PER_BYTES * counts / np.maximum(size, SHORT)
+
+
 def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
 
@@ -77,13 +86,15 @@ def _with(x: np.ndarray, *more: np.ndarray) -> np.ndarray:
 def train_chain(texts: pa.Array, labels: np.ndarray, categories: Sequence[str]) -> Chain:
     """Train on texts with a 0/1 label per category; features are those most tied to the last one."""
     n, y = len(texts), labels.astype(float)
-    rows, hashes = [], []
+    rows, hashes, counts, sizes = [], [], [], []
     for part in textscan.slices(texts):
         row, hashed = _features(part)
-        pair = np.unique(row << BITS | hashed)
+        pair, count = np.unique(row << BITS | hashed, return_counts=True)
         rows.append((pair >> BITS) + part.first_row)
         hashes.append(pair & (1 << BITS) - 1)
-    row, hashed = np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.int64), *hashes])
+        counts.append(count)
+        sizes.append(part.ends - part.starts)
+    row, hashed, count, size = (np.concatenate([np.zeros(0, np.int64), *found]) for found in (rows, hashes, counts, sizes))
     target = y[:, -1] > 0 if n else np.zeros(0, bool)
     yes = np.bincount(hashed[target[row]], minlength=1 << BITS)
     no = np.bincount(hashed[~target[row]], minlength=1 << BITS)
@@ -94,7 +105,7 @@ def train_chain(texts: pa.Array, labels: np.ndarray, categories: Sequence[str])
     features[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen)), np.float32)
     used = features[hashed] >= 0
-    x[row[used], features[hashed[used]]] = 1
+    x[row[used], features[hashed[used]]] = _rates(count[used], size[row[used]])
 
     fold = np.arange(n) % FOLDS
     weights, earlier = [], []
@@ -160,8 +171,9 @@ def score(df: DataFrame, chain: Chain, text: str = "text", threshold: float = 0.
             feature = chain.features[hashed]
             for first in range(0, len(part.starts), 1024):
                 here = (feature >= 0) & (row >= first) & (row < first + 1024)
-                x = np.zeros((min(1024, len(part.starts) - first), width), np.float32)
-                x[row[here] - first, feature[here]] = 1
+                size = (part.ends - part.starts)[first:first + 1024, None]
+                counts = np.bincount((row[here] - first) * width + feature[here], minlength=len(size) * width)
+                x = _rates(counts.reshape(len(size), width), size).astype(np.float32)
                 earlier: list[np.ndarray] = []
                 for weights in chain.weights:
                     earlier.append(_probability(_with(x, *earlier), weights))
