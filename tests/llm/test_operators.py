@@ -296,6 +296,22 @@ def test_toxicity_on_documents_that_were_not_learned(spark, sf, data_root):
     assert not toxicity.score(frame(spark, ODD_TEXTS), nothing).where("toxic").count()
 
 
+def test_long_clean_texts_are_not_toxic(spark, data_root):
+    large = os.path.join(data_root, "sf0.1")
+    documents, labels = (spark.read.parquet(f"{large}/{t}.parquet") for t in ("documents", "labels"))
+    unseen = F.col("doc_id") % 4 == 0
+    chain = queries.toxicity_chain(documents, labels.where(~unseen))
+    clean = documents.join(labels.where(unseen & (F.col("toxic") == 0)), "doc_id").where("text is not null").orderBy("doc_id")
+    texts: dict[str, list[str]] = {}
+    for r in clean.select("lang", "text").collect():
+        texts.setdefault(r.lang, []).append(r.text)
+    # Long texts are made up for the test by joining ten clean ones of a language.
+    joined = [(lang, "\n".join(found[i:i + 10])) for lang, found in texts.items() for i in range(0, len(found) - 9, 10)]
+    assert {lang for lang, _ in joined} >= {"en", "de", "fr", "es"}
+    scored = toxicity.score(spark.createDataFrame(joined, "lang string, text string"), chain)
+    assert [r.lang for r in scored.where("toxic").collect()] == []
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, sf):
     documents = spark.read.parquet(f"{sf}/documents.parquet")
     seen = F.col("doc_id") % 4 != 2
