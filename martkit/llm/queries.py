@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import bpe, decontamination, language, line_dedup, packing, quality, repeats, sharding, similarity, toxicity
@@ -13,10 +13,6 @@ from martkit.llm import bpe, decontamination, language, line_dedup, packing, qua
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# Words that mark the first two toxicity categories in labelled texts.
-INSULTS = "idiot moron clown loser stupid"
-CONTEMPT = "trash scum worthless pathetic disgusting"
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -62,22 +58,21 @@ def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
 
 
-def _marks(words: str) -> Column:
-    return (F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(words.split())})\b")
-
-
 def toxicity_chain(documents: DataFrame, labels: DataFrame) -> toxicity.Chain:
-    """A chain insult, contempt, toxic, fitted on a sample of the labelled documents."""
-    sample = toxicity.labelled_sample(documents.select("doc_id", "text"), labels, "toxic")
-    return toxicity.fit(sample.withColumns({"insult": _marks(INSULTS), "contempt": _marks(CONTEMPT)}),
-                        ["insult", "contempt", "toxic"])
+    """A chain low_quality, toxic, fitted on a sample of the labelled documents. Without quality
+    labels it has the category toxic alone."""
+    if "quality" not in labels.columns:
+        return toxicity.fit(toxicity.labelled_sample(documents.select("doc_id", "text"), labels, "toxic"), ["toxic"])
+    labels = labels.withColumn("low_quality", F.col("quality") == 0)
+    sample = toxicity.labelled_sample(documents.select("doc_id", "text"), labels, "toxic", others=["low_quality"])
+    return toxicity.fit(sample, ["low_quality", "toxic"])
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity categories of every document and whether it is toxic."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.score(documents, toxicity_chain(documents, table(spark, data_dir, "labels")))
-    return scored.select("doc_id", *[F.col("toxicity")[c].alias(f"{c}_probability") for c in ("insult", "contempt", "toxic")],
+    return scored.select("doc_id", *[F.col("toxicity")[c].alias(f"{c}_probability") for c in ("low_quality", "toxic")],
                          "toxic")
 
 

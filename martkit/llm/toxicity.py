@@ -25,7 +25,7 @@ from martkit.llm.columns import add_arrow_columns, map_arrow
 
 WIDTH = 5  # letters in a feature
 BITS = 20
-FEATURES = 400
+FEATURES = 400  # per category
 FOLDS = 4
 PENALTY = 1.0
 PER_BYTES = 1000  # fragments are counted per so many bytes
@@ -83,8 +83,17 @@ def _with(x: np.ndarray, *more: np.ndarray) -> np.ndarray:
     return np.column_stack([x, *more, np.ones(len(x), x.dtype)]).astype(np.float32)
 
 
+def _most_tied(row: np.ndarray, hashed: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The hashed features (one pair per text and feature) most tied to the rows in ``target``."""
+    yes = np.bincount(hashed[target[row]], minlength=1 << BITS)
+    no = np.bincount(hashed[~target[row]], minlength=1 << BITS)
+    share, all_share = (yes + 0.5) / (target.sum() + 1), (no + 0.5) / ((~target).sum() + 1)
+    gain = np.where((yes >= 3) & (share > all_share), yes * np.log(share / all_share), 0)
+    return np.argsort(-gain, kind="stable")[:min(FEATURES, int((gain > 0).sum()))]
+
+
 def train_chain(texts: pa.Array, labels: np.ndarray, categories: Sequence[str]) -> Chain:
-    """Train on texts with a 0/1 label per category; features are those most tied to the last one."""
+    """Train on texts with a 0/1 label per category; each model weighs the features most tied to its own."""
     n, y = len(texts), labels.astype(float)
     rows, hashes, counts, sizes = [], [], [], []
     for part in textscan.slices(texts):
@@ -95,12 +104,8 @@ def train_chain(texts: pa.Array, labels: np.ndarray, categories: Sequence[str])
         counts.append(count)
         sizes.append(part.ends - part.starts)
     row, hashed, count, size = (np.concatenate([np.zeros(0, np.int64), *found]) for found in (rows, hashes, counts, sizes))
-    target = y[:, -1] > 0 if n else np.zeros(0, bool)
-    yes = np.bincount(hashed[target[row]], minlength=1 << BITS)
-    no = np.bincount(hashed[~target[row]], minlength=1 << BITS)
-    share, all_share = (yes + 0.5) / (target.sum() + 1), (no + 0.5) / ((~target).sum() + 1)
-    gain = np.where((yes >= 3) & (share > all_share), yes * np.log(share / all_share), 0)
-    chosen = np.sort(np.argsort(-gain, kind="stable")[:min(FEATURES, int((gain > 0).sum()))])
+    tied = [_most_tied(row, hashed, y[:, k] > 0 if n else np.zeros(0, bool)) for k in range(len(categories))]
+    chosen = np.unique(np.concatenate(tied))
     features = np.full(1 << BITS, -1, np.int32)
     features[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen)), np.float32)
@@ -110,8 +115,10 @@ def train_chain(texts: pa.Array, labels: np.ndarray, categories: Sequence[str])
     fold = np.arange(n) % FOLDS
     weights, earlier = [], []
     for k in range(len(categories)):
-        z, out = _with(x, *earlier), np.zeros(n)
-        weights.append(_fit_linear(z, y[:, k]))
+        own = np.r_[np.isin(chosen, tied[k]), np.ones(k + 1, bool)]
+        z, out = _with(x, *earlier)[:, own], np.zeros(n)
+        weights.append(np.zeros(len(own)))
+        weights[k][own] = _fit_linear(z, y[:, k])
         for f in range(FOLDS):
             out[fold == f] = _probability(z[fold == f], _fit_linear(z[fold != f], y[fold != f, k]))
         earlier.append(out)
@@ -119,12 +126,13 @@ def train_chain(texts: pa.Array, labels: np.ndarray, categories: Sequence[str])
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, on: str = "doc_id",
-                    most_rows: int = 8000) -> DataFrame:
+                    most_rows: int = 8000, others: Sequence[str] = ()) -> DataFrame:
     """Documents with a label: at most ``most_rows`` of them, half with label 1 and half with 0.
+    ``others`` names further label columns to keep.
 
     The rows with the smallest hash of their id are taken, so the sample is the same on every run
     and small enough to be broadcast to the documents, whose texts aren't shuffled."""
-    known = labels.where(F.col(on).isNotNull()).select(on, F.col(label).cast("int").alias(label))
+    known = labels.where(F.col(on).isNotNull()).select(on, F.col(label).cast("int").alias(label), *others)
     halves = [known.where(F.col(label) == value).orderBy(F.xxhash64(on), on).limit(most_rows // 2) for value in (0, 1)]
     return documents.join(F.broadcast(halves[0].unionByName(halves[1])), on)
 

@@ -282,7 +282,7 @@ def test_toxicity_on_documents_that_were_not_learned(spark, sf, data_root):
     unseen = F.col("doc_id") % 4 == 0
     chain = queries.toxicity_chain(documents, labels.where(~unseen))
     rows = toxicity.score(documents.where(unseen).join(labels, "doc_id").drop("toxicity"), chain).select(
-        "doc_id", "lang", F.col("toxic").alias("found")).join(labels, "doc_id").collect()
+        "doc_id", "lang", F.col("toxicity")["low_quality"].alias("low_quality"), F.col("toxic").alias("found")).join(labels, "doc_id").collect()
     true = Counter((bool(r.toxic), r.found) for r in rows)
     # One in twenty of these labels is wrong.
     assert true[True, True] >= 0.75 * (true[True, True] + true[True, False])
@@ -290,6 +290,9 @@ def test_toxicity_on_documents_that_were_not_learned(spark, sf, data_root):
     for lang in ("en", "de", "fr", "es"):
         found = [r.found for r in rows if r.toxic and r.lang == lang]
         assert sum(found) >= 0.85 * len(found) > 0, lang
+    low = Counter((r.quality == 0, r.low_quality >= 0.5) for r in rows)
+    assert low[True, True] >= 0.65 * (low[True, True] + low[True, False])
+    assert low[False, True] <= 0.02 * (low[False, True] + low[False, False])
     odd = toxicity.score(frame(spark, ODD_TEXTS), chain).collect()
     assert len(odd) == len(ODD_TEXTS) and not any(r.toxic for r in odd)
     nothing = toxicity.fit(all_empty(documents).withColumn("toxic", F.lit(1)), ["toxic"])
