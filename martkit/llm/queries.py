@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, decontamination, language, line_dedup, packing, quality, repeats, sharding, similarity, toxicity
+from martkit.llm import (bpe, chunk_reuse, decontamination, language, line_dedup, packing, quality, repeats, sharding,
+                         similarity, toxicity)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -32,6 +33,15 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def chunk_reuse_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, reusing shared chunks; digests of the ids and the text."""
+    path = tokenizer_file(WORD_TOKENIZER)
+    encoded = chunk_reuse.encode(table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    decoded = chunk_reuse.decode(encoded.select("doc_id", "n_tokens", "token_ids"), path)
+    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def repeat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated 400-byte passages from all documents; a digest of the bytes that stay."""
     return repeats.drop_repeats(table(spark, data_dir, "documents")).select(
