@@ -7,12 +7,13 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.session import new_run_dir
 
-
+_PARTITION_BITS = 33  # of a monotonically increasing id, the lower bits count the rows of a partition
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -27,8 +28,10 @@ def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[
     return df.mapInArrow(run, schema)
 
 
-def add_arrow_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
-    """Append the columns of ``schema`` (a DDL string), computed batch by batch from Arrow data.
+def add_arrow_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list],
+                      most_rows: int = 1 << 30) -> DataFrame:
+    """Append the columns of ``schema`` (a DDL string), computed batch by batch from Arrow data, at
+    most ``most_rows`` at a time.
 
     ``compute`` returns one array per new column. An input column with the name of a new one is
     replaced, compared without case."""
@@ -39,7 +42,9 @@ def add_arrow_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in keep] + list(compute(batch)), names)
+            for first in range(0, max(1, batch.num_rows), most_rows):
+                part = batch.slice(first, most_rows)
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in keep] + list(compute(part)), names)
 
     return map_arrow(df, run, T.StructType([df.schema[i] for i in keep] + list(added)))
 
@@ -52,6 +57,21 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
+    """Stage the rows with a gapless number from 0 in ``order_by``, NULLs first.
+
+    Rows are sorted by range; only one count per partition is summed in one place."""
+    part, before = "__part", "__before"
+    ranged = staged(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+                    .withColumn(name, F.monotonically_increasing_id()), "numbered_rows")
+    before_it = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    counts = (ranged.groupBy(F.shiftright(name, _PARTITION_BITS).alias(part)).agg(F.count(F.lit(1)).alias("rows"))
+              .select(part, F.coalesce(F.sum("rows").over(before_it), F.lit(0)).alias(before)))
+    within = F.col(name).bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1))
+    return (ranged.withColumn(part, F.shiftright(name, _PARTITION_BITS)).join(F.broadcast(counts), part)
+            .withColumn(name, within + F.col(before)).select(*df.columns, name))
+
+
 _built: dict[str, object] = {}
 
 

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.columns import staged
+from martkit.llm.columns import numbered, staged
 
 BLOCK = 1024  # leaves below one node that are hashed together in one task
 PATH = "array<struct<left:string,right:string>>"
-_PARTITION_BITS = 33  # of a monotonically increasing id, the lower bits count the rows of a partition
 
 
 def record_digest(*columns: Column | str) -> Column:
@@ -24,21 +23,6 @@ def record_digest(*columns: Column | str) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
-def numbered(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
-    """Stage the rows with a gapless number from 0 in ``order_by``, NULLs first.
-
-    Rows are sorted by range; only one count per partition is summed in one place."""
-    part, before = "__part", "__before"
-    ranged = staged(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-                    .withColumn(name, F.monotonically_increasing_id()), "numbered_rows")
-    before_it = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    counts = (ranged.groupBy(F.shiftright(name, _PARTITION_BITS).alias(part)).agg(F.count(F.lit(1)).alias("rows"))
-              .select(part, F.coalesce(F.sum("rows").over(before_it), F.lit(0)).alias(before)))
-    within = F.col(name).bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1))
-    return (ranged.withColumn(part, F.shiftright(name, _PARTITION_BITS)).join(F.broadcast(counts), part)
-            .withColumn(name, within + F.col(before)).select(*df.columns, name))
-
-
 def build_manifest(df: DataFrame, group_by: str, order_by: str, leaf: str = "leaf", fanout: int = 2) -> DataFrame:
     """Hash the leaves of each group into a subroot and the subroots into one root.
 

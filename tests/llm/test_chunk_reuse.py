@@ -45,17 +45,17 @@ def test_shared_passages_are_encoded_once_and_little_is_kept(path):
     with open(path, encoding="utf-8") as file:
         encoder = chunk_reuse.ReusingEncoder(file.read(), kept_bytes=20_000)
     encoded = []
-    plain = encoder.words.encode
-    encoder.words.encode = lambda found, end: encoded.extend(found) or plain(found, end)
-    passage = " ".join(f"word{k * k}" for k in range(900))
-    first = encoder.encode([passage.encode()])
+    plain = encoder.encode_piece
+    encoder.encode_piece = lambda piece: encoded.append(piece) or plain(piece)
+    passage = " ".join(f"word{k * k}" for k in range(900)).encode()
+    first = encoder.encode(passage)
     before = sum(map(len, encoded))
-    encoder.encode([f"another beginning {passage} and end".encode()])
+    encoder.encode(b"another beginning " + passage + b" and end")
     assert sum(map(len, encoded)) - before < len(passage) / 4
     for k in range(40):
-        encoder.encode([" ".join(f"own{k}x{i}" for i in range(900)).encode()])
+        encoder.encode(" ".join(f"own{k}x{i}" for i in range(900)).encode())
         assert sum(map(len, encoder.known)) + sum(map(len, encoder.older)) < 4 * 20_000
-    assert encoder.encode([passage.encode()]) == first
+    assert encoder.encode(passage) == first
 
 
 def test_cuts_follow_the_content_across_slices(monkeypatch):
