@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm import textscan
-from martkit.llm.columns import add_arrow_columns, map_arrow
+from martkit.llm.columns import add_arrow_columns, map_arrow, staged
 
 WIDTH = 5  # letters in a feature
 BITS = 20
@@ -83,35 +83,12 @@ def _with(x: np.ndarray, *more: np.ndarray) -> np.ndarray:
     return np.column_stack([x, *more, np.ones(len(x), x.dtype)]).astype(np.float32)
 
 
-def _most_tied(row: np.ndarray, hashed: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The hashed features (one pair per text and feature) most tied to the rows in ``target``."""
-    yes = np.bincount(hashed[target[row]], minlength=1 << BITS)
-    no = np.bincount(hashed[~target[row]], minlength=1 << BITS)
-    share, all_share = (yes + 0.5) / (target.sum() + 1), (no + 0.5) / ((~target).sum() + 1)
-    gain = np.where((yes >= 3) & (share > all_share), yes * np.log(share / all_share), 0)
-    return np.argsort(-gain, kind="stable")[:min(FEATURES, int((gain > 0).sum()))]
-
-
-def train_chain(texts: pa.Array, labels: np.ndarray, categories: Sequence[str]) -> Chain:
-    """Train on texts with a 0/1 label per category; each model weighs the features most tied to its own."""
-    n, y = len(texts), labels.astype(float)
-    rows, hashes, counts, sizes = [], [], [], []
-    for part in textscan.slices(texts):
-        row, hashed = _features(part)
-        pair, count = np.unique(row << BITS | hashed, return_counts=True)
-        rows.append((pair >> BITS) + part.first_row)
-        hashes.append(pair & (1 << BITS) - 1)
-        counts.append(count)
-        sizes.append(part.ends - part.starts)
-    row, hashed, count, size = (np.concatenate([np.zeros(0, np.int64), *found]) for found in (rows, hashes, counts, sizes))
-    tied = [_most_tied(row, hashed, y[:, k] > 0 if n else np.zeros(0, bool)) for k in range(len(categories))]
-    chosen = np.unique(np.concatenate(tied))
+def train_chain(x: np.ndarray, labels: np.ndarray, chosen: np.ndarray, tied: list[np.ndarray], categories: Sequence[str]) -> Chain:
+    """Train on the ``chosen`` features of texts with a 0/1 label per category; each model weighs the
+    features ``tied`` to its own category."""
+    n, y = len(x), labels.astype(float)
     features = np.full(1 << BITS, -1, np.int32)
     features[chosen] = np.arange(len(chosen))
-    x = np.zeros((n, len(chosen)), np.float32)
-    used = features[hashed] >= 0
-    x[row[used], features[hashed[used]]] = _rates(count[used], size[row[used]])
-
     fold = np.arange(n) % FOLDS
     weights, earlier = [], []
     for k in range(len(categories)):
@@ -140,29 +117,84 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, on: str
 def fit(sample: DataFrame, categories: Sequence[str], text: str = "text") -> Chain:
     """Fit a chain on a bounded sample with a 0/1 (or boolean) column per category, NULL meaning 0.
 
-    One task trains on the whole sample; pass at most some ten thousand texts. Rows without text
-    teach nothing, and an empty sample gives a chain that finds nothing toxic."""
-    flags = [F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in categories]
-    return _train_in_task(sample.where(F.col(text).isNotNull()).select(text, *flags), list(categories))
+    Fragments are counted where the texts are. One task trains, on the counts of at most
+    ``FEATURES`` fragments per category and text; pass at most some ten thousand texts, of any length.
+    Rows without text teach nothing, and an empty sample gives a chain that finds nothing toxic."""
+    labels = [f"label{k}" for k in range(len(categories))]
+    known = staged(sample.where(F.col(text).isNotNull()).select(
+        F.col(text).alias("text"), *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(x) for c, x in zip(categories, labels, strict=True)]),
+        "labelled_texts")
+    tied = _most_tied(known, labels)
+    chosen = np.unique(np.concatenate(tied))
+    position = np.full(1 << BITS, -1, np.int32)
+    position[chosen] = np.arange(len(chosen))
+    shared = known.sparkSession.sparkContext.broadcast(position)
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rates = [row.tobytes() for _, x in _selected(batch.column(0), shared.value, len(chosen)) for row in x]
+            yield pa.record_batch([pa.array(rates, pa.binary()), *batch.columns[1:]], ["rates", *labels])
 
-def _train_in_task(sample: DataFrame, categories: list[str]) -> Chain:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [b for b in batches if b.num_rows]
         if found:
             table = pa.Table.from_batches(found)
+            x = np.frombuffer(b"".join(table["rates"].to_pylist()), np.float32).reshape(table.num_rows, len(chosen))
+            y = np.column_stack([c.to_numpy() for c in table.columns[1:]])
             # Mix the classes evenly over the folds, which take every fourth row.
-            labels = np.column_stack([c.to_numpy() for c in table.columns[1:]])
-            order = np.argsort(labels[:, -1], kind="stable")
-            chain = train_chain(table.column(0).take(pa.array(order)), labels[order], categories)
+            order = np.argsort(y[:, -1], kind="stable")
+            chain = train_chain(x[order], y[order], chosen, tied, categories)
             yield pa.record_batch([pa.array([pickle.dumps(tuple(chain))], pa.binary())], ["chain"])
 
-    row = map_arrow(sample.repartition(1), train, "chain binary").first()
+    measured = map_arrow(known, measure, "rates binary, " + ", ".join(f"{x} int" for x in labels))
+    row = map_arrow(measured.repartition(1).sortWithinPartitions("rates"), train, "chain binary").first()
     if row is None:
-        return Chain(categories, np.full(1 << BITS, -1, np.int32), [np.r_[np.zeros(k), -30.0] for k in range(len(categories))])
+        return Chain(list(categories), np.full(1 << BITS, -1, np.int32), [np.r_[np.zeros(k), -30.0] for k in range(len(categories))])
     return Chain(*pickle.loads(row["chain"]))
 
 
+def _most_tied(known: DataFrame, labels: list[str]) -> list[np.ndarray]:
+    """For each label, the hashed features most tied to the texts that have it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros((len(labels) + 1, 1 << BITS), np.int32)  # with each label, and all
+        for batch in batches:
+            y = np.column_stack([c.to_numpy() for c in batch.columns[1:]] + [np.ones(batch.num_rows, int)])
+            for part in textscan.slices(batch.column(0)):
+                row, hashed = _features(part)
+                pair = np.unique(row << BITS | hashed)
+                has = y[(pair >> BITS) + part.first_row] > 0
+                for k, total in enumerate(texts):
+                    total += np.bincount((pair & (1 << BITS) - 1)[has[:, k]], minlength=1 << BITS).astype(np.int32)
+        found = np.flatnonzero(texts[-1])
+        yield pa.record_batch([pa.array(found), *[pa.array(t[found], pa.int64()) for t in texts]], ["feature", *labels, "texts"])
+
+    columns = [*labels, "texts"]
+    counts = staged(map_arrow(known, count, "feature long, " + ", ".join(f"{c} long" for c in columns))
+                    .groupBy("feature").agg(*[F.sum(c).alias(c) for c in columns]), "feature_counts")
+    total = known.agg(F.count(F.lit(1)).alias("texts"), *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in labels]).first()
+    tied = []
+    for x in labels:
+        share = (F.col(x) + 0.5) / (total[x] + 1)
+        elsewhere = (F.col("texts") - F.col(x) + 0.5) / (total["texts"] - total[x] + 1)
+        best = (counts.where((F.col(x) >= 3) & (share > elsewhere))
+                .orderBy((F.col(x) * F.log(share / elsewhere)).desc(), "feature").limit(FEATURES))
+        tied.append(np.array([r["feature"] for r in best.select("feature").collect()], np.int64))
+    return tied
+
+
+def _selected(texts: pa.Array, position: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The rates of the selected features for up to 1024 texts at a time, with the first one's row."""
+    for part in textscan.slices(texts):
+        row, hashed = _features(part)
+        feature = position[hashed]
+        for first in range(0, len(part.starts), 1024):
+            here = (feature >= 0) & (row >= first) & (row < first + 1024)
+            size = (part.ends - part.starts)[first:first + 1024, None]
+            counts = np.bincount((row[here] - first) * width + feature[here], minlength=len(size) * width)
+            yield part.first_row + first, _rates(counts.reshape(len(size), width), size).astype(np.float32)
+
+
 def score(df: DataFrame, chain: Chain, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """Add ``toxicity`` (each category's probability) and ``toxic`` (whether the last category's
     reaches the threshold) from the whole text. A NULL or empty text isn't toxic. Input columns
@@ -174,18 +206,11 @@ def score(df: DataFrame, chain: Chain, text: str = "text", threshold: float = 0.
         chain, n = shared.value, batch.num_rows
         width = len(chain.weights[0]) - 1
         result = np.zeros((n, len(chain.categories)))
-        for part in textscan.slices(batch.column(at)):
-            row, hashed = _features(part)
-            feature = chain.features[hashed]
-            for first in range(0, len(part.starts), 1024):
-                here = (feature >= 0) & (row >= first) & (row < first + 1024)
-                size = (part.ends - part.starts)[first:first + 1024, None]
-                counts = np.bincount((row[here] - first) * width + feature[here], minlength=len(size) * width)
-                x = _rates(counts.reshape(len(size), width), size).astype(np.float32)
-                earlier: list[np.ndarray] = []
-                for weights in chain.weights:
-                    earlier.append(_probability(_with(x, *earlier), weights))
-                result[part.first_row + first:part.first_row + first + len(x)] = np.column_stack(earlier)
+        for first, x in _selected(batch.column(at), chain.features, width):
+            earlier: list[np.ndarray] = []
+            for weights in chain.weights:
+                earlier.append(_probability(_with(x, *earlier), weights))
+            result[first:first + len(x)] = np.column_stack(earlier)
         result[[not v for v in pc.binary_length(batch.column(at)).to_pylist()]] = 0
         found = [list(zip(chain.categories, map(float, p), strict=True)) for p in result]
         return [pa.array(found, pa.map_(pa.string(), pa.float64())), pa.array(result[:, -1] >= threshold)]
