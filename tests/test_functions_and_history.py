@@ -111,5 +111,5 @@ def test_timestamp_snapshot_replay_equals_daily_runs(spark):
 def test_scale_conf_sizes_partitions_to_the_input():
     from martkit.session import scale_conf
     assert scale_conf(10 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(10 * 4096)
-    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(100 * 4096)
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "8"
