@@ -88,10 +88,12 @@ def snapshot_as_of(history: DataFrame, as_of: str | None = None, from_col: str =
 
 
 def replay_check_daily(feed: DataFrame, key: str | Sequence[str], updated_at: str, check_cols: Sequence[str],
-                       value_cols: Sequence[str], from_col: str = "valid_from", to_col: str = "valid_to") -> DataFrame:
+                       value_cols: Sequence[str], from_col: str = "valid_from", to_col: str = "valid_to",
+                       runs: bool = False) -> DataFrame:
     """The history left by running ``snapshot_check`` once per calendar day of ``updated_at``,
     in order, each run seeing per key the row with the greatest ``updated_at`` up to that day's
-    end. Changes within one day collapse to the day's last row."""
+    end. Changes within one day collapse to the day's last row. With ``runs``, the days of the runs
+    that opened and closed a version are added as ``opened_on`` and ``closed_on``."""
     keys = _as_list(key)
     packed = F.struct(F.col(updated_at).alias("_u"), *[F.col(c) for c in value_cols])
     day_last = (feed.groupBy(*keys, F.to_date(updated_at).alias("_day")).agg(F.max(packed).alias("_r"))
@@ -103,16 +105,15 @@ def replay_check_daily(feed: DataFrame, key: str | Sequence[str], updated_at: st
         diff = d if diff is None else diff | d
     versions = (day_last.withColumn("_keep", F.lag("_day").over(w).isNull() | diff)
                 .where("_keep").drop("_keep"))
-    return versions.select(*keys, *value_cols, from_col,
-                           F.lead(from_col).over(Window.partitionBy(*keys).orderBy(from_col)).alias(to_col))
+    return _with_ends(versions, keys, value_cols, from_col, to_col, runs)
 
 
 def replay_timestamp_daily(feed: DataFrame, key: str | Sequence[str], updated_at: str, loaded_at: str,
                            value_cols: Sequence[str], from_col: str = "valid_from",
-                           to_col: str = "valid_to") -> DataFrame:
+                           to_col: str = "valid_to", runs: bool = False) -> DataFrame:
     """The history left by running ``snapshot_timestamp`` once per calendar day of ``loaded_at``,
     in order, each run seeing the rows loaded by that day's end. A row loaded late with an older
-    ``updated_at`` than the open version is never recorded."""
+    ``updated_at`` than the open version is never recorded. ``runs`` is as in ``replay_check_daily``."""
     keys = _as_list(key)
     packed = F.struct(F.col(updated_at).alias("_u"), *[F.col(c) for c in value_cols])
     day_best = (feed.groupBy(*keys, F.to_date(loaded_at).alias("_day")).agg(F.max(packed).alias("_r"))
@@ -121,5 +122,11 @@ def replay_timestamp_daily(feed: DataFrame, key: str | Sequence[str], updated_at
     seen = F.max(from_col).over(w)
     versions = (day_best.withColumn("_seen", seen)
                 .where(F.col("_seen").isNull() | (F.col(from_col) > F.col("_seen"))).drop("_seen"))
-    return versions.select(*keys, *value_cols, from_col,
-                           F.lead(from_col).over(Window.partitionBy(*keys).orderBy(from_col)).alias(to_col))
+    return _with_ends(versions, keys, value_cols, from_col, to_col, runs)
+
+
+def _with_ends(versions: DataFrame, keys: list[str], value_cols: Sequence[str], from_col: str, to_col: str, runs: bool) -> DataFrame:
+    """Close each version where the key's next one begins."""
+    following = Window.partitionBy(*keys).orderBy(from_col)
+    days = [F.col("_day").alias("opened_on"), F.lead("_day").over(following).alias("closed_on")] if runs else []
+    return versions.select(*keys, *value_cols, from_col, F.lead(from_col).over(following).alias(to_col), *days)

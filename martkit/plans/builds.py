@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import surrogate_key
 from martkit.operators.dedup import one_per_key
-from martkit.operators.history import replay_check_daily, replay_timestamp_daily, snapshot_check, snapshot_timestamp
+from martkit.operators.history import replay_check_daily, replay_timestamp_daily
 from martkit.operators.quality import (
     Check,
     assert_contract,
@@ -33,7 +33,8 @@ from martkit.plans import billing, events, retail
 from martkit.plans.checks import ACCEPTED_EVENT_NAMES
 from martkit.plans.maintenance import refresh_dau, refresh_order_fact
 from martkit.session import new_run_dir
-from martkit.sinks import append_rows, materialize_table, materialize_view, path_exists
+from martkit.sinks import append_rows, materialize_table, materialize_view, read_table
+from martkit.sinks.history import history_exists, load_history, read_history, run_snapshot
 from martkit.sources.tables import read_raw
 
 MRR_V2_CONTRACT = ("metric_date date, plan_id string, committed_subscription_count bigint, "
@@ -194,10 +195,10 @@ def next_day_refresh_cycle(spark: SparkSession, data_dir: str, day_one_end: str
     # Day one, as the previous day's runs left it.
     refresh_order_fact(spark, paths["fct_orders"], orders.where(F.col("updated_at") < t1), lines, products)
     refresh_dau(spark, paths["fct_daily_active_users"], ev.where(F.col("event_ingested_at") < t1))
-    materialize_table(replay_timestamp_daily(subs.where(F.col("loaded_at") < t1), "subscription_id", "updated_at",
-                                             "loaded_at", sub_cols), paths["subscription_history"])
-    materialize_table(replay_check_daily(ord_status.where(F.col("updated_at") < t1), "order_id", "updated_at",
-                                         ["order_status"], ["order_status"]), paths["orders_status_history"])
+    load_history(replay_timestamp_daily(subs.where(F.col("loaded_at") < t1), "subscription_id", "updated_at",
+                                        "loaded_at", sub_cols, runs=True), paths["subscription_history"])
+    load_history(replay_check_daily(ord_status.where(F.col("updated_at") < t1), "order_id", "updated_at",
+                                    ["order_status"], ["order_status"], runs=True), paths["orders_status_history"])
 
     log = RunLog(spark, f"{root}/run_log", f"refresh-{as_of}")
     steps = []
@@ -221,26 +222,22 @@ def next_day_refresh_cycle(spark: SparkSession, data_dir: str, day_one_end: str
     gated("fct_daily_active_users", "app_events",
           lambda: refresh_dau(spark, paths["fct_daily_active_users"], ev))
 
+    day = dt.date.fromisoformat(day_one_end[:10])
+
     def sub_snapshot():
-        hist = spark.read.parquet(paths["subscription_history"])
-        cur = billing.current_subscriptions(subs.drop("loaded_at"))
-        return materialize_table(snapshot_timestamp(hist, cur, "subscription_id", "updated_at")
-                                 .select(*hist.columns), paths["subscription_history"])
+        return run_snapshot(spark, paths["subscription_history"], billing.current_subscriptions(subs.drop("loaded_at")),
+                            "subscription_id", day)
 
     def order_snapshot():
-        hist = spark.read.parquet(paths["orders_status_history"])
-        cur = retail.current_orders(ord_status)
-        return materialize_table(snapshot_check(hist, cur, "order_id", ["order_status"], updated_at="updated_at")
-                                 .select(*hist.columns), paths["orders_status_history"])
+        return run_snapshot(spark, paths["orders_status_history"], retail.current_orders(ord_status), "order_id", day, ["order_status"])
 
     gated("subscription_history", "subscription_feed", sub_snapshot)
     st, _ = log.step("orders_status_history", order_snapshot)
     steps.append(("orders_status_history", paths["orders_status_history"], st))
 
     def run_tests():
-        fct = spark.read.parquet(paths["fct_orders"])
-        dau = spark.read.parquet(paths["fct_daily_active_users"])
-        hist = spark.read.parquet(paths["subscription_history"])
+        fct, dau = read_table(spark, paths["fct_orders"]), read_table(spark, paths["fct_daily_active_users"])
+        hist = read_history(spark, paths["subscription_history"])
         report = quality_report([
             Check("fct_orders_order_id_unique", check_unique(fct, "order_id")),
             Check("fct_daily_active_users_nonnegative", check_expression(dau, F.col("dau") >= 0)),
@@ -258,8 +255,9 @@ def next_day_refresh_cycle(spark: SparkSession, data_dir: str, day_one_end: str
                                    "step_no int, step string, table_path string, status string")
     counts = []
     for name, path in paths.items():
-        if path_exists(spark, path):
-            counts.append(spark.read.parquet(path).agg(F.count("*").alias("row_count"))
+        stored = read_history(spark, path) if history_exists(spark, path) else read_table(spark, path)
+        if stored is not None:
+            counts.append(stored.agg(F.count("*").alias("row_count"))
                           .select(F.lit(name).alias("step"), "row_count"))
     acc = counts[0]
     for c in counts[1:]:

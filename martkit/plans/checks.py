@@ -3,13 +3,12 @@ pre-merge, fan-out and contract checks run around builds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import MONEY, clean_lower
+from martkit.operators.gates import RowTest, accepted, found_in, run_table_tests, stacked, stop_on_errors, unique
 from martkit.operators.quality import (
-    Check,
-    ContractViolation,
     check_accepted_values,
     check_expression,
     check_fanout,
@@ -21,10 +20,9 @@ from martkit.operators.quality import (
     enforce_contract,
     join_fanout_profile,
     presence_gate,
-    quality_report,
-    store_failures,
 )
 from martkit.operators.setops import table_diff
+from martkit.plans.billing import current_subscriptions
 from martkit.plans.events import daily_active_users, events_daily, stg_events
 from martkit.plans.retail import build_fct_orders, current_orders, line_amount
 from martkit.session import new_run_dir
@@ -63,35 +61,21 @@ def check_event_not_future(spark: SparkSession, data_dir: str, as_of: str = "202
     return check_not_future(ev, "event_at", as_of).select("event_id", "user_id", "event_at", "event_ingested_at")
 
 
-def event_track_checks(events: DataFrame) -> list[Check]:
-    """The event track's six configured tests over staged events."""
-    stg = stg_events(events)
-    return [
-        Check("event_id_not_null", check_not_null(stg.select("event_id"), "event_id")),
-        Check("event_id_unique", check_unique(stg.select("event_id"), "event_id")),
-        Check("user_id_not_null", check_not_null(stg.select("user_id"), "user_id")),
-        Check("event_name_accepted", check_accepted_values(stg, "event_name", ACCEPTED_EVENT_NAMES)),
-        Check("platform_accepted", check_accepted_values(stg, "platform", ACCEPTED_PLATFORMS)),
-        Check("dau_nonnegative", check_expression(daily_active_users(events), F.col("dau") >= 0), severity="warn"),
-    ]
-
-
-def quality_gate_run(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
-    """Run the event track's tests, store each test's failing rows in its own table and return
-    one pass / warn / error row per test. With ``fail_on_error`` the run stops (after recording)
-    when any test errors."""
-    root = new_run_dir(spark, "quality_gate_run")
-    # Each test reads only the one or two columns it needs (columnar pruning), which at scale is
-    # cheaper than holding the event table in memory across the tests.
-    checks = event_track_checks(read_raw(spark, data_dir, "app_events"))
-    for chk in checks:
-        store_failures(chk.failing_rows, f"{root}/failures/{chk.name}")
-    report = materialize_table(quality_report(checks), f"{root}/test_results")
-    if fail_on_error:
-        errors = [r["test_name"] for r in report.where(F.col("status") == "error").collect()]
-        if errors:
-            raise ContractViolation(f"tests in error: {errors}")
-    return report
+def quality_gate_run(spark: SparkSession, data_dir: str, stop: bool = False) -> DataFrame:
+    """Run the event track's tests over staged events, store the failing rows and return one pass / warn
+    / error row per test. With ``stop``, as a build calls it, a test in error then ends the run."""
+    root, events = new_run_dir(spark, "quality_gate_run"), read_raw(spark, data_dir, "app_events")
+    staged = run_table_tests(stg_events(events).select("event_id", "user_id", "event_name", "platform"), [
+        RowTest("event_id_not_null", fails=F.col("event_id").isNull()),
+        unique("event_id_unique", "event_id"),
+        RowTest("user_id_not_null", fails=F.col("user_id").isNull()),
+        accepted("event_name_accepted", "event_name", ACCEPTED_EVENT_NAMES),
+        accepted("platform_accepted", "platform", ACCEPTED_PLATFORMS),
+    ], f"{root}/failures/stg_events")
+    daily = run_table_tests(daily_active_users(events), [RowTest("dau_nonnegative", fails=F.col("dau") < 0, severity="warn")],
+                            f"{root}/failures/daily_active_users")
+    report = materialize_table(stacked(spark, [staged, daily]), f"{root}/test_results")
+    return stop_on_errors(report) if stop else report
 
 
 def source_freshness_check(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01 06:00:00",
@@ -105,6 +89,39 @@ def source_freshness_check(spark: SparkSession, data_dir: str, as_of: str = "202
     return materialize_table(result, f"{new_run_dir(spark, 'source_freshness_check')}/sources")
 
 
+def retail_billing_tests(spark: SparkSession, data_dir: str, root: str, as_of: str = "2026-03-31", days: int = 90) -> DataFrame:
+    """Test the orders, invoices and subscriptions of the last ``days`` before ``as_of``; failing rows are
+    stored under ``root``, one table per tested table."""
+    orders, customers, invoices, feed, plans = (read_raw(spark, data_dir, t) for t in (
+        "shop_orders", "shop_customers", "billing_invoices", "subscription_feed", "billing_plans"))
+
+    def recent(column: Column) -> Column:
+        return column >= F.date_sub(F.lit(as_of).cast("date"), days)
+
+    return stacked(spark, [
+        run_table_tests(current_orders(orders), [
+            found_in("order_customer_exists", "customer_id", customers, "customer_id"),
+            accepted("order_status_accepted", "status", ["placed", "shipped", "delivered"]),
+        ], f"{root}/failures/orders", recent(F.col("order_date"))),
+        run_table_tests(invoices, [
+            unique("invoice_id_unique", "invoice_id"),
+            found_in("invoice_subscription_exists", "subscription_id", feed, "subscription_id"),
+        ], f"{root}/failures/invoices", recent(F.col("invoice_date"))),
+        run_table_tests(current_subscriptions(feed), [
+            found_in("subscription_plan_exists", "plan_id", plans, "plan_id"),
+            accepted("subscription_status_accepted", "status", ["trialing", "active", "canceled", "past_due"]),
+        ], f"{root}/failures/subscriptions", recent(F.to_date("updated_at"))),
+    ])
+
+
+def retail_billing_quality_gate(spark: SparkSession, data_dir: str, stop: bool = False) -> DataFrame:
+    """Test recent retail and billing rows after a build. The report and all failing rows are stored;
+    with ``stop``, as a build calls it, a test in error then ends the run."""
+    root = new_run_dir(spark, "retail_billing_quality_gate")
+    report = materialize_table(retail_billing_tests(spark, data_dir, root), f"{root}/test_results")
+    return stop_on_errors(report) if stop else report
+
+
 def presence_gated_daily(spark: SparkSession, data_dir: str, probe_date: str = "2026-03-31",
                          on_empty: str = "empty") -> DataFrame:
     """The daily events mart, published only when events ingested on ``probe_date`` arrived."""
@@ -188,6 +205,22 @@ EVENT_NOT_FUTURE_SQL = """
 select event_id, user_id, event_at, event_ingested_at from app_events where event_at > timestamp '2026-03-31 23:59:59'
 """
 
+RETAIL_BILLING_GATE_SQL = """
+with o as (select * from (select * from shop_orders qualify row_number() over (partition by order_id order by updated_at desc) = 1)
+           where order_date >= date '2025-12-31'),
+i as (select * from billing_invoices where invoice_date >= date '2025-12-31'),
+s as (select * from (select * from subscription_feed qualify row_number() over (partition by subscription_id order by updated_at desc) = 1)
+      where cast(updated_at as date) >= date '2025-12-31'),
+r as (select 'order_customer_exists' as test_name, (select count(*) from o where customer_id not in (select customer_id from shop_customers)) as failures
+  union all select 'order_status_accepted', (select count(distinct lower(status)) from o where lower(status) not in ('placed', 'shipped', 'delivered'))
+  union all select 'invoice_id_unique', (select count(*) from (select invoice_id from i group by 1 having count(*) > 1))
+  union all select 'invoice_subscription_exists', (select count(*) from i where subscription_id not in (select subscription_id from subscription_feed))
+  union all select 'subscription_plan_exists', (select count(*) from s where plan_id not in (select plan_id from billing_plans))
+  union all select 'subscription_status_accepted', (select count(distinct lower(status)) from s
+                   where lower(status) not in ('trialing', 'active', 'canceled', 'past_due')))
+select test_name, failures, case when failures > 0 then 'error' else 'pass' end as status from r
+"""
+
 QUALITY_GATE_SQL = """
 with s as (select event_id, user_id, lower(trim(event_name, ' ')) as event_name, lower(trim(platform, ' ')) as platform
            from app_events),

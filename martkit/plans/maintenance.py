@@ -10,13 +10,14 @@ by a write; cursors are read as single scalars and used as literals so they prun
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import MONEY, clean_lower, fill_session_id, load_stamp
 from martkit.operators.dedup import latest_per_key
-from martkit.operators.history import replay_check_daily, replay_timestamp_daily, snapshot_check, snapshot_timestamp
+from martkit.operators.history import replay_check_daily, replay_timestamp_daily
 from martkit.operators.incremental import (
     additive_merge,
     delete_insert,
@@ -27,7 +28,7 @@ from martkit.operators.incremental import (
     split_by_age,
     update_where,
 )
-from martkit.operators.quality import check_merge_key
+from martkit.operators.quality import ContractViolation, check_merge_key, check_not_null
 from martkit.plans.events import events_daily, unique_events
 from martkit.plans.retail import current_orders, line_amount, stg_order_items
 from martkit.session import new_run_dir
@@ -38,9 +39,11 @@ from martkit.sinks import (
     overwrite_partitions,
     partitioned_write,
     path_exists,
+    read_table,
     table_exists,
     table_stats,
 )
+from martkit.sinks.history import FAR_END, load_history, read_history, run_snapshot
 from martkit.sources.tables import RAW_SCHEMAS, raw_path, read_raw
 
 EPOCH_FALLBACK = "1900-01-01 00:00:00"
@@ -70,7 +73,7 @@ def refresh_order_fact(spark: SparkSession, target_path: str, orders: DataFrame,
     """One incremental run: reprocess order versions updated at or after the target's newest
     ``updated_at`` and upsert their orders by ``order_id``. A missing target means a full build
     from 1900-01-01. Rerunning changes nothing."""
-    target = spark.read.parquet(target_path) if table_exists(spark, target_path) else None
+    target = read_table(spark, target_path)
     cursor = read_cursor(target, "updated_at", EPOCH_FALLBACK)
     batch = order_fact_with_version(orders.where(F.col("updated_at") >= cursor), lines, products)
     state = batch if target is None else merge_upsert(target, batch, "order_id")
@@ -128,59 +131,56 @@ def orders_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 # History
 # ---------------------------------------------------------------------------------------------
 
-def snapshot_run(spark: SparkSession, history_path: str, current: DataFrame, key: str, strategy: str,
-                 check_cols: tuple[str, ...] = (), updated_at: str = "updated_at") -> DataFrame:
-    """Apply one snapshot run to the stored history table and write it back (staged, since the
-    new state reads the old one). ``strategy`` is 'check' or 'timestamp'."""
-    history = spark.read.parquet(history_path)
-    cols = history.columns
-    if strategy == "check":
-        nxt = snapshot_check(history, current, key, list(check_cols), updated_at=updated_at)
-    else:
-        nxt = snapshot_timestamp(history, current, key, updated_at)
-    return materialize_table(nxt.select(*cols), history_path)
+def _last_day(df: DataFrame, col: str) -> dt.date:
+    return df.agg(F.coalesce(F.max(F.to_date(col)), F.current_date())).first()[0]
 
 
-def _last_day(df: DataFrame, col: str):
-    return df.agg(F.max(F.to_date(col))).first()[0]
+def snapshot_orders(spark: SparkSession, path: str, orders: DataFrame, day: dt.date, watched: Sequence[str]) -> int:
+    """One snapshot run of the order history at ``path``, for the load day ``day``: the run sees each
+    order's newest row up to that day's end and records a new version when a watched value changed."""
+    seen = latest_per_key(orders.where(F.to_date("updated_at") <= F.lit(day)), "order_id", "updated_at")
+    return run_snapshot(spark, path, seen, "order_id", day, watched)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of each order's lower-cased status, as left by one check-strategy snapshot
-    per day of ``updated_at``. All days before the last are backfilled in one pass (equal to
-    running them one by one) and written; the last day is then applied as a snapshot run against
-    the stored history and written again."""
+    """Type-2 history of each order's lower-cased status, as left by one snapshot run per day of
+    ``updated_at``. The days before the last are worked out in one pass, equal to running them one by
+    one; the last day is a run on the stored history. The table as any day's run left it can be read
+    with ``read_history(after=day)``."""
+    orders = read_raw(spark, data_dir, "shop_orders").select("order_id", F.lower("status").alias("order_status"), "updated_at")
+    path, last = f"{new_run_dir(spark, 'order_status_history')}/orders_status_history", _last_day(orders, "updated_at")
+    load_history(replay_check_daily(orders.where(F.to_date("updated_at") < F.lit(last)), "order_id", "updated_at",
+                                    ["order_status"], ["order_status"], runs=True), path)
+    snapshot_orders(spark, path, orders, last, ["order_status"])
+    return read_history(spark, path)
+
+
+def order_status_snapshot_run(spark: SparkSession, data_dir: str, history_end: str = "2026-03-31", day: str | None = None) -> DataFrame:
+    """One snapshot run on top of an existing history: status and amount of every order. The history
+    comes from daily runs up to ``history_end``; ``day``, by default the newest in the table, is then
+    recorded in one run. Open versions end at 9999-12-31."""
     orders = read_raw(spark, data_dir, "shop_orders").select(
-        "order_id", F.lower("status").alias("order_status"), "updated_at")
-    path = f"{new_run_dir(spark, 'order_status_history')}/orders_status_history"
-    last = _last_day(orders, "updated_at")
-    start_of_last = F.lit(last).cast("timestamp_ntz") if last is not None else F.lit(None).cast("timestamp_ntz")
-    earlier = orders.where(F.col("updated_at") < start_of_last) if last is not None else orders
-    hist = replay_check_daily(earlier, "order_id", "updated_at", ["order_status"], ["order_status"])
-    materialize_table(hist.select("order_id", "order_status", "valid_from", "valid_to"), path)
-    if last is None:
-        return spark.read.parquet(path)
-    current = latest_per_key(orders, "order_id", "updated_at")
-    return snapshot_run(spark, path, current, "order_id", "check", ("order_status",))
+        "order_id", F.lower("status").alias("order_status"), "total_amount", "updated_at")
+    watched, path = ["order_status", "total_amount"], f"{new_run_dir(spark, 'order_status_snapshot_run')}/orders_status_snapshot"
+    load_history(replay_check_daily(orders.where(F.to_date("updated_at") <= F.lit(history_end).cast("date")), "order_id",
+                                    "updated_at", watched, watched, runs=True), path)
+    snapshot_orders(spark, path, orders, dt.date.fromisoformat(day) if day else _last_day(orders, "updated_at"), watched)
+    history = read_history(spark, path, open_end=FAR_END)
+    if not check_not_null(history, "order_id").isEmpty():
+        raise ContractViolation("the order history has versions without an order")
+    return history
 
 
 def subscription_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of subscriptions as left by one timestamp-strategy snapshot per load day:
-    the days before the last are backfilled in one pass and written, then the last load day is
-    applied as a snapshot run against the stored history."""
+    """Type-2 history of subscriptions as left by one snapshot run per load day, a new version whenever
+    ``updated_at`` advances. All days but the last are worked out in one pass."""
     feed = read_raw(spark, data_dir, "subscription_feed").select(
-        "subscription_id", "plan_id", F.lower("status").alias("subscription_status"), "monthly_amount",
-        "updated_at", "loaded_at")
-    value_cols = ["plan_id", "subscription_status", "monthly_amount"]
-    path = f"{new_run_dir(spark, 'subscription_status_snapshot')}/subscription_history"
-    last = _last_day(feed, "loaded_at")
-    earlier = feed.where(F.col("loaded_at") < F.lit(last).cast("timestamp_ntz")) if last is not None else feed
-    hist = replay_timestamp_daily(earlier, "subscription_id", "updated_at", "loaded_at", value_cols)
-    materialize_table(hist, path)
-    if last is None:
-        return spark.read.parquet(path)
-    current = latest_per_key(feed.drop("loaded_at"), "subscription_id", "updated_at")
-    return snapshot_run(spark, path, current, "subscription_id", "timestamp")
+        "subscription_id", "plan_id", F.lower("status").alias("subscription_status"), "monthly_amount", "updated_at", "loaded_at")
+    path, last = f"{new_run_dir(spark, 'subscription_status_snapshot')}/subscription_history", _last_day(feed, "loaded_at")
+    load_history(replay_timestamp_daily(feed.where(F.to_date("loaded_at") < F.lit(last)), "subscription_id", "updated_at", "loaded_at",
+                                        ["plan_id", "subscription_status", "monthly_amount"], runs=True), path)
+    run_snapshot(spark, path, latest_per_key(feed.drop("loaded_at"), "subscription_id", "updated_at"), "subscription_id", last)
+    return read_history(spark, path)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -198,7 +198,7 @@ def load_events_by_cursor(spark: SparkSession, target_path: str, source: DataFra
                           lookback_hours: int = 2) -> DataFrame:
     """Read source events at or after the target's newest ``event_at`` minus the lookback and
     upsert them by ``event_id``. New source columns join the target (NULL for old rows)."""
-    target = spark.read.parquet(target_path) if table_exists(spark, target_path) else None
+    target = read_table(spark, target_path)
     cursor = read_cursor(target, "event_at", EPOCH_FALLBACK)
     batch = staged_unique_events(source.where(F.col("event_at") >= cursor - F.expr(f"INTERVAL {lookback_hours} HOURS")))
     if target is None:
@@ -220,7 +220,7 @@ def refresh_dau(spark: SparkSession, target_path: str, events: DataFrame, lookba
     """Recompute whole days from the target's newest date minus the lookback and replace them,
     so late events correct recent counts. An empty target means a full build from 1900-01-01."""
     from martkit.plans.events import daily_active_users
-    target = spark.read.parquet(target_path) if table_exists(spark, target_path) else None
+    target = read_table(spark, target_path)
     newest = target.agg(F.max("event_date")).first()[0] if target is not None else None
     start = (newest - dt.timedelta(days=lookback_days)) if newest is not None else dt.date(1900, 1, 1)
     batch = daily_active_users(events.where(F.col("event_at") >= F.lit(start).cast("timestamp_ntz")))
@@ -237,6 +237,32 @@ def dau_incremental_refresh(spark: SparkSession, data_dir: str, first_cutoff: st
     return refresh_dau(spark, path, events)
 
 
+def events_daily_first_copies(events: DataFrame) -> DataFrame:
+    """Events and distinct users per event date; of an event's rows only the first delivery counts."""
+    first = unique_events(events, ["user_id", "event_at"])
+    return first.groupBy(F.to_date("event_at").alias("event_date")).agg(
+        F.count("*").alias("event_count"), F.count_distinct("user_id").alias("dau"))
+
+
+def drifted_days(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Days that are missing from the stored counts or differ in any of them, with both sides' values."""
+    counts = ("event_count", "dau")
+    pairs = rebuilt.alias("r").join(stored.alias("s"), "event_date", "left")
+    differs = ~(F.col("r.event_count").eqNullSafe(F.col("s.event_count")) & F.col("r.dau").eqNullSafe(F.col("s.dau")))
+    return pairs.where(differs).select("event_date", *[F.col(f"{side}.{c}").alias(f"{name}_{c}") for c in counts
+                                                       for side, name in (("s", "stored"), ("r", "rebuilt"))])
+
+
+def repair_daily_counts(spark: SparkSession, target_path: str, events: DataFrame) -> DataFrame:
+    """Find the days of a stored mart (partitioned by ``event_date``) that miss late events, and replace
+    those partitions alone. Returns the repaired days; repeating the repair finds none."""
+    stored = spark.read.parquet(target_path)
+    repairs = materialize_table(drifted_days(stored, events_daily_first_copies(events)), f"{target_path}._repairs")
+    overwrite_partitions(repairs.select("event_date", F.col("rebuilt_event_count").alias("event_count"),
+                                        F.col("rebuilt_dau").alias("dau")).hint("rebalance", "event_date"), target_path, ["event_date"])
+    return repairs
+
+
 def daily_event_rows(events: DataFrame) -> DataFrame:
     """Rows per date, user and filled session, every row counted (no deduplication)."""
     return (events.groupBy(F.to_date("event_at").alias("event_date"), "user_id", fill_session_id().alias("session_id"))
@@ -482,6 +508,22 @@ select order_id, order_status, updated_at as valid_from,
 from v
 """
 
+ORDER_SNAPSHOT_RUN_SQL = """
+with runs as (select distinct least(cast(updated_at as date), date '2026-03-31') as day from shop_orders
+              union select max(cast(updated_at as date)) from shop_orders),
+d as (select order_id, r.day, lower(status) as order_status, total_amount, updated_at
+      from shop_orders o join runs r
+        on r.day = case when cast(updated_at as date) <= date '2026-03-31' then cast(updated_at as date)
+                        else (select max(cast(updated_at as date)) from shop_orders) end
+      qualify row_number() over (partition by order_id, r.day order by updated_at desc) = 1),
+k as (select *, lag(order_status) over w as prev_status, lag(total_amount) over w as prev_amount, lag(day) over w as prev_day
+      from d window w as (partition by order_id order by day)),
+v as (select * from k where prev_day is null or prev_status is distinct from order_status or prev_amount is distinct from total_amount)
+select order_id, order_status, total_amount, updated_at as valid_from,
+       coalesce(lead(updated_at) over (partition by order_id order by updated_at), timestamp '9999-12-31') as valid_to
+from v
+"""
+
 SUBSCRIPTION_SNAPSHOT_SQL = """
 with d as (select subscription_id, cast(loaded_at as date) as day, plan_id, lower(status) as subscription_status,
                   monthly_amount, updated_at
@@ -598,5 +640,5 @@ def truncate_reload(spark: SparkSession, target_path: str, batch: DataFrame) ->
     table's declared schema and column order (columns matched by name). The reload is staged
     first, so a failure leaves no mix of old and new rows."""
     from martkit.operators.incremental import truncate_insert
-    schema = spark.read.parquet(target_path).schema
+    schema = read_table(spark, target_path).schema
     return materialize_table(truncate_insert(schema, batch), target_path)

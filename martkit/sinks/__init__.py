@@ -1,9 +1,9 @@
 """Writers: named views, whole-table replacement, partitioned tables, file exports and table
 statistics.
 
-Tables are parquet folders in shared storage. A job that rewrites a table it also reads first
-writes the new state to a staging folder of its own and then replaces the target from there,
-so the target is never overwritten while it is being read.
+Tables are parquet folders in shared storage. A table that is replaced as a whole is kept in versions
+(``martkit.sinks.versions``), so that its next state can be computed from the one before and a failed
+write leaves that one in place.
 """
 
 from __future__ import annotations
@@ -14,15 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.sinks.versions import folder, materialize_table, read_table
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+__all__ = ["append_rows", "compute_statistics", "file_export", "materialize_table", "materialize_view", "overwrite_partitions",
+           "partitioned_write", "path_exists", "read_table", "table_exists", "table_stats"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = folder(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -33,7 +32,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _has_data_files(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = folder(spark, path)
     it = fs.listFiles(hpath, True)
     while it.hasNext():
         name = it.next().getPath().getName()
@@ -42,27 +41,6 @@ def _has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def _uri_path(spark: SparkSession, path: str) -> str:
-    """The path part of a fully qualified location, for comparing locations written differently."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toUri().getPath()).rstrip("/")
-
-
-def reads_from(df: DataFrame, path: str) -> bool:
-    """Whether the plan of ``df`` reads any file under ``path``."""
-    spark = df.sparkSession
-    target = _uri_path(spark, path) + "/"
-    return any(_uri_path(spark, f).startswith(target) for f in df.inputFiles())
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this process created in the current run."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 def materialize_view(df: DataFrame, name: str, aliases: Sequence[str] = ()) -> DataFrame:
     """Publish a query under a session view name; each alias (e.g. ``fct_mrr`` for
     ``fct_mrr_v2``) points at the same plan, so readers of the alias get the latest version."""
@@ -72,35 +50,6 @@ def materialize_view(df: DataFrame, name: str, aliases: Sequence[str] = ()) -> D
     return df
 
 
-def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                      mode: str = "overwrite") -> DataFrame:
-    """Create or fully replace the parquet table at ``path`` and return it read back.
-
-    A failed write leaves either the old table or an empty one, never a mix. When the plan of
-    ``df`` reads the target itself (an incremental state transition), the new state is written
-    to a staging folder first and the target replaced from there; the staging folder is removed
-    afterwards. Otherwise the target is overwritten directly."""
-    spark = df.sparkSession
-    if not reads_from(df, path):
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return spark.read.parquet(path)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = staged.write.mode(mode)
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
-    _remove_own(spark, staging)
-    return spark.read.parquet(path)
-
-
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:
@@ -115,18 +64,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
-def replace_partitions_staged(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for, when ``df`` may itself
-    read from ``path``: the rows are written to a staging folder first and the partitions are
-    then overwritten from there (dynamic partition overwrite), so other partitions are never
-    rewritten. The staging folder is removed afterwards."""
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), path, partition_by)
-    _remove_own(spark, staging)
-
-
 def partitioned_write(df: DataFrame, path: str, partition_col: str, sort_by: Sequence[str] = (),
                       cluster_by: Sequence[str] = (), grain: str = "day", max_records_per_file: int = 5_000_000,
                       mode: str = "overwrite") -> None:

@@ -8,23 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.functions import clean_lower, fill_session_id, literal
+from martkit.functions import clean_lower, fill_session_id, literal, normalize_status
 from martkit.operators.dedup import earliest_per_key, latest_per_key
 from martkit.operators.sessions import gap_sessions, sessionize
-from martkit.sinks import replace_partitions_staged, table_exists
+from martkit.sinks import table_exists
+from martkit.sinks.changelog import ChangeLog
+from martkit.sources.tables import RAW_SCHEMAS
 
-STATE_BUCKETS = 64
-
-
-def state_bucket(key: str, buckets: int = STATE_BUCKETS) -> F.Column:
-    """Hash bucket of a key; state tables are partitioned by it so that a micro-batch rewrites
-    only the buckets of the keys it touched."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-EVENT_SCHEMA = ("event_id string, user_id bigint, event_at timestamp_ntz, event_ingested_at timestamp_ntz, "
-                "event_name string, platform string, session_id string, properties string")
-FEED_SCHEMA = ("subscription_id string, account_id bigint, plan_id string, status string, started_at date, "
-               "cancelled_at string, monthly_amount decimal(18,2), updated_at timestamp_ntz, loaded_at timestamp_ntz")
+EVENT_SCHEMA, FEED_SCHEMA, ORDER_SCHEMA = (RAW_SCHEMAS[t] for t in ("app_events", "subscription_feed", "shop_orders"))
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -178,117 +169,168 @@ def dau_table(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sum("dau").cast("bigint").alias("dau")))
 
 
+def session_log(spark: SparkSession, root: str) -> ChangeLog:
+    """Page views per client session and user: each batch adds what it saw first."""
+    return ChangeLog(spark, f"{root}/sessions", lambda rows: rows.groupBy("session_id", "user_id").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("views").cast("bigint").alias("views")))
+
+
 def stream_session_table(stream: DataFrame, root: str, checkpoint: str,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Page-view totals per client session and user, refreshed per micro-batch (with a
-    processing-time trigger of at most the freshness target in production). Each batch adds a
-    partial (first, last, count) per session for its new page views; ``session_table`` folds
-    the partials."""
+    """Keep page-view totals per client session and user in a table that takes each batch's changed
+    sessions (``session_table`` reads it). Give ``processing_time="10 minutes"`` or less to keep it that
+    fresh."""
     spark = stream.sparkSession
+    log = session_log(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         views = batch.where(clean_lower("event_name") == F.lit("page_view"))
         fresh = new_unique_events(spark, views, batch_id, f"{root}/seen", ["user_id", "event_at", "session_id"])
-        part = (fresh.groupBy(fill_session_id().alias("session_id"), "user_id")
-                .agg(F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"),
-                     F.count("*").alias("views")))
-        _write_batch(part, f"{root}/partial_sessions", batch_id)
+        log.write(fresh.groupBy(fill_session_id().alias("session_id"), "user_id")
+                  .agg(F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"), F.count("*").alias("views")), batch_id)
 
     return run_available(stream, handle, checkpoint, processing_time)
 
 
 def session_table(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.parquet(f"{root}/partial_sessions").groupBy("session_id", "user_id")
-            .agg(F.min("first_at").alias("session_started_at"), F.max("last_at").alias("session_ended_at"),
-                 F.sum("views").cast("bigint").alias("page_view_count"))
-            .select("session_id", "user_id", "session_started_at", "session_ended_at",
-                    F.to_date("session_started_at").alias("session_date"), "page_view_count"))
+    return session_log(spark, root).read().select(
+        "session_id", "user_id", F.col("first_at").alias("session_started_at"), F.col("last_at").alias("session_ended_at"),
+        F.to_date("first_at").alias("session_date"), F.col("views").alias("page_view_count"))
 
 
 # ---------------------------------------------------------------------------------------------
 # Gap sessions on a live stream
 # ---------------------------------------------------------------------------------------------
 
+SESSION = ("user_id", "session_start", "session_end", "event_count")
+
+
+def gap_session_log(spark: SparkSession, root: str) -> ChangeLog:
+    """The latest state of every gap session, without those that late events merged into others."""
+    return ChangeLog(spark, f"{root}/sessions", lambda rows: latest_per_key(rows, ["user_id", "session_start"], "changed_in")
+                     .where(~F.col("dropped")))
+
+
 def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes: int = 30) -> StreamingQuery:
-    """Keep each user's gap sessions (a gap strictly over ``gap_minutes`` starts a new one)
-    current as events arrive, late ones included.
+    """Cut each user's events into sessions (a gap strictly over ``gap_minutes`` starts a new one) and
+    emit every session when it closes.
+
+    A session is closed once events have arrived from later than its end plus the gap. It is then
+    emitted once, into ``closed`` under the batch's number; a late event that changes a closed session
+    emits its new state, and one that merges two emits the second as ``dropped``. ``gap_sessions_table``
+    has the current state of all sessions, open ones too.
 
-    Per batch only the affected users are re-cut, and only from the first of their sessions
-    that a new event can touch (one ending at most ``gap`` before the earliest new event);
-    earlier sessions cannot change. Only the hash buckets of the affected users are rewritten."""
+    Only users with new events are cut again, from the first session that a new event can touch.
+    Batches append what changed."""
     spark = stream.sparkSession
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    seen_path, sessions_path = f"{root}/seen", f"{root}/sessions"
+    gap, seen_path, log = F.expr(f"INTERVAL {gap_minutes} MINUTES"), f"{root}/seen", gap_session_log(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_unique_events(spark, batch.where(F.col("user_id").isNotNull()), batch_id, seen_path,
-                                  ["user_id", "event_at"])
-        t0 = fresh.groupBy("user_id").agg(F.min("event_at").alias("_t0")).withColumn("_bucket", state_bucket("user_id"))
-        t0 = t0.cache()
-        buckets = [r[0] for r in t0.select("_bucket").distinct().collect()]
-        if not buckets:
-            t0.unpersist()
+        fresh = new_unique_events(spark, batch.where(F.col("user_id").isNotNull()), batch_id, seen_path, ["user_id", "event_at"])
+        arrived = batch.agg(F.max("event_ingested_at")).first()[0]
+        if arrived is None:
             return
-        if table_exists(spark, sessions_path):
-            current = spark.read.parquet(sessions_path).where(F.col("_bucket").isin(buckets))
-            touched = (current.join(t0.drop("_bucket"), "user_id")
-                       .where(F.col("session_end") >= F.col("_t0") - gap)
-                       .groupBy("user_id").agg(F.min("session_start").alias("_s")))
-            cut = (t0.join(touched, "user_id", "left")
-                   .select("user_id", F.least("_t0", F.coalesce("_s", "_t0")).alias("_cut")))
-        else:
-            current = None
-            cut = t0.select("user_id", F.col("_t0").alias("_cut"))
-        lo = cut.agg(F.min("_cut")).first()[0]
-        events = (spark.read.parquet(seen_path).where(F.col("event_date") >= literal(lo).cast("date"))
-                  .select("event_id", "user_id", "event_at")
-                  .join(cut, "user_id").where(F.col("event_at") >= F.col("_cut")).drop("_cut"))
-        recut = gap_sessions(sessionize(events, gap_seconds=gap_minutes * 60)).drop("session_number")
-        if current is None:
-            state = recut
-        else:
-            kept = (current.drop("_bucket").join(cut, "user_id", "left")
-                    .where(F.col("_cut").isNull() | (F.col("session_start") < F.col("_cut"))).drop("_cut"))
-            state = kept.unionByName(recut)
-        replace_partitions_staged(state.select("user_id", "session_start", "session_end", "event_count")
-                                  .withColumn("_bucket", state_bucket("user_id")), sessions_path, ["_bucket"])
-        t0.unpersist()
+        known = log.read(before=batch_id)
+        if known is None:
+            known = spark.createDataFrame([], "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+                                              "event_count bigint, closed boolean, dropped boolean, changed_in bigint")
+        first = fresh.groupBy("user_id").agg(F.min("event_at").alias("_first"))
+        touched = (known.join(first, "user_id").where(F.col("session_end") >= F.col("_first") - gap)
+                   .groupBy("user_id").agg(F.min("session_start").alias("_start")))
+        cut = first.join(touched, "user_id", "left").select("user_id", F.least("_first", "_start").alias("_cut")).persist()
+        since = cut.agg(F.min("_cut")).first()[0]
+        if since is None:
+            since = arrived
+        events = (spark.read.parquet(seen_path).where(F.col("event_date") >= literal(since).cast("date"))
+                  .select("event_id", "user_id", "event_at").join(cut, "user_id").where(F.col("event_at") >= F.col("_cut")).drop("_cut"))
+        closed = F.col("session_end") + gap < literal(arrived)
+        now = gap_sessions(sessionize(events, gap_seconds=gap_minutes * 60)).select(*SESSION).withColumn("closed", closed)
+        before = known.join(cut, "user_id", "left").withColumn("_again", F.coalesce(F.col("session_start") >= F.col("_cut"), F.lit(False)))
+        pairs = now.alias("n").join(before.where("_again").alias("b"), ["user_id", "session_start"], "full_outer")
+        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}")) for c in (*SESSION[2:], "closed")]
+        changed = pairs.where(~(same[0] & same[1] & same[2])).select(
+            "user_id", "session_start", *[F.coalesce(f"n.{c}", f"b.{c}").alias(c) for c in (*SESSION[2:], "closed")],
+            F.col("n.session_end").isNull().alias("dropped"))
+        ended = before.where(~F.col("_again") & ~F.col("closed") & closed).select(*SESSION, F.lit(True).alias("closed"), F.lit(False).alias("dropped"))
+        log.write(changed.unionByName(ended).withColumn("changed_in", F.lit(batch_id).cast("long")), batch_id)
+        _write_batch(spark.read.parquet(f"{root}/sessions/changes/batch_id={batch_id}").where("closed").select(*SESSION, "dropped"),
+                     f"{root}/closed", batch_id)
+        cut.unpersist()
 
     return run_available(stream, handle, checkpoint)
 
 
+def gap_sessions_table(spark: SparkSession, root: str) -> DataFrame:
+    return gap_session_log(spark, root).read().select(*SESSION)
+
+
 # ---------------------------------------------------------------------------------------------
-# Current subscription state
+# Deduplication with a bounded memory
 # ---------------------------------------------------------------------------------------------
 
-def current_mrr_refresh(stream: DataFrame, target_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep the current state and MRR flags of every subscription: per batch, the batch's rows
-    and the stored rows of the same hash buckets are reduced to the greatest ``updated_at`` per
-    subscription (a late-loaded older row never wins) and those buckets are replaced. Replaying
-    a batch gives the same table."""
+def stream_dedup_within(stream: DataFrame, target_path: str, checkpoint: str, days: int = 3) -> StreamingQuery:
+    """Pass each event on once, in its first delivery, while redeliveries come within ``days`` of it.
+
+    The target itself says which events were seen. It is partitioned by arrival date, and a batch looks
+    only at the partitions from ``days`` before its own first arrival, so older events are forgotten. A
+    later redelivery may therefore appear again."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select("subscription_id", "account_id", "plan_id", F.lower("status").alias("subscription_status"),
-                             "monthly_amount", "updated_at")
-                .withColumn("_bucket", state_bucket("subscription_id")).cache())
-        buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
-        if table_exists(spark, target_path) and buckets:
-            stored = (spark.read.parquet(target_path).where(F.col("_bucket").isin(buckets))
-                      .drop("is_active", "is_committed"))
-            both = stored.unionByName(rows)
-        else:
-            both = rows
-        latest = latest_per_key(both, "subscription_id", "updated_at")
-        s = F.col("subscription_status")
-        replace_partitions_staged(latest.withColumns({
-            "is_active": F.coalesce(s == F.lit("active"), F.lit(False)),
-            "is_committed": F.coalesce(s.isin("active", "trialing"), F.lit(False))}), target_path, ["_bucket"])
-        rows.unpersist()
+        first = earliest_per_key(batch, "event_id", "event_ingested_at").withColumn("arrival_date", F.to_date("event_ingested_at"))
+        since = first.agg(F.min("arrival_date")).first()[0]
+        if since is None:
+            return
+        if table_exists(spark, target_path):
+            window = F.expr(f"INTERVAL {days} DAYS")
+            seen = (spark.read.parquet(target_path)
+                    .where((F.col("arrival_date") >= F.date_sub(literal(since), days)) & (F.col("batch_id") != batch_id))
+                    .select(F.col("event_id").alias("_id"), F.col("event_ingested_at").alias("_at")))
+            first = first.join(seen, (F.col("event_id") == F.col("_id")) & (F.col("_at") >= F.col("event_ingested_at") - window), "left_anti")
+        _write_batch(first, target_path, batch_id, ("arrival_date", "batch_id"))
+
+    return run_available(stream, handle, checkpoint)
+
+
+# ---------------------------------------------------------------------------------------------
+# Current states
+# ---------------------------------------------------------------------------------------------
+
+def current_log(spark: SparkSession, path: str, key: str) -> ChangeLog:
+    """The newest row of every key; an older one that comes late never replaces it."""
+    return ChangeLog(spark, path, lambda rows: latest_per_key(rows, key, "updated_at"))
+
+
+def current_mrr_refresh(stream: DataFrame, target_path: str, checkpoint: str) -> StreamingQuery:
+    """Keep the current state of every subscription; ``current_mrr_table`` reads it with MRR flags."""
+    log = current_log(stream.sparkSession, target_path, "subscription_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(latest_per_key(batch.select(
+            "subscription_id", "account_id", "plan_id", F.lower("status").alias("subscription_status"), "monthly_amount", "updated_at"),
+            "subscription_id", "updated_at"), batch_id)
+
+    return run_available(stream, handle, checkpoint)
+
+
+def current_mrr_table(spark: SparkSession, path: str) -> DataFrame:
+    status = F.col("subscription_status")
+    return current_log(spark, path, "subscription_id").read().withColumns({
+        "is_active": F.coalesce(status == F.lit("active"), F.lit(False)),
+        "is_committed": F.coalesce(status.isin("active", "trialing"), F.lit(False))})
+
+
+def stream_current_orders(stream: DataFrame, target_path: str, checkpoint: str) -> StreamingQuery:
+    """Keep the current state of every order, with its status in the canonical spelling."""
+    log = current_log(stream.sparkSession, target_path, "order_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(latest_per_key(batch.select(
+            "order_id", "customer_id", "order_date", normalize_status("status").alias("order_status"), "total_amount", "updated_at"),
+            "order_id", "updated_at"), batch_id)
 
     return run_available(stream, handle, checkpoint)
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """A bucketed state table without its bucket column."""
-    return spark.read.parquet(path).drop("_bucket")
+def current_orders_table(spark: SparkSession, path: str) -> DataFrame:
+    return current_log(spark, path, "order_id").read()
