@@ -1,5 +1,5 @@
 """Generic document operators: pull chosen nested fields, explode embedded arrays, type fields
-by role, and stage document exports whose required key may be missing."""
+by role."""
 
 from __future__ import annotations
 
@@ -58,35 +58,3 @@ def cast_by_role(df: DataFrame, roles: dict[str, tuple[str, str]]) -> DataFrame:
             raise ValueError(f"unknown role {role}")
         out.append(expr.alias(c))
     return df.select(*out)
-
-
-EVENT_DOC_FIELDS = {"event_id": "event_id", "user_id": "user_id", "session_id": "session_id",
-                    "event_name": "event_name", "platform": "platform", "page": "properties.page"}
-
-
-def stg_event_docs(docs: DataFrame, body_col: str = "body") -> DataFrame:
-    """Events exported from a search index: six text fields and the event and ingestion times;
-    documents without an ``event_id`` are dropped."""
-    v = F.try_parse_json(F.col(body_col))
-    cols = [_variant_field(v, p, "string").alias(n) for n, p in EVENT_DOC_FIELDS.items()]
-    cols += [_variant_field(v, "event_at", "timestamp_ntz").alias("event_at"),
-             _variant_field(v, "ingested_at", "timestamp_ntz").alias("ingested_at")]
-    return docs.select(*cols).where(F.col("event_id").isNotNull())
-
-
-def stg_subscription_docs(docs: DataFrame, body_col: str = "body") -> DataFrame:
-    """Subscriptions exported as nested documents: text keys, lower-case status, decimal MRR,
-    effective and load times; documents without a ``subscription_id`` are dropped."""
-    v = F.try_parse_json(F.col(body_col))
-    return docs.select(
-        _variant_field(v, "_id", "string").alias("raw_document_id"),
-        _variant_field(v, "subscription_id", "string").alias("subscription_id"),
-        _variant_field(v, "account.account_id", "string").alias("account_id"),
-        _variant_field(v, "account.segment", "string").alias("segment"),
-        _variant_field(v, "plan.plan_code", "string").alias("plan_code"),
-        _variant_field(v, "plan.billing_cycle", "string").alias("billing_cycle"),
-        F.lower(_variant_field(v, "status", "string")).alias("subscription_status"),
-        _variant_field(v, "mrr", "decimal(18,2)").alias("mrr"),
-        _variant_field(v, "effective_at", "timestamp_ntz").alias("effective_at"),
-        _variant_field(v, "loaded_at_ts", "timestamp_ntz").alias("loaded_at"),
-    ).where(F.col("subscription_id").isNotNull())

@@ -5,13 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.documents import (
-    cast_by_role,
-    explode_items,
-    flatten_documents,
-    stg_event_docs,
-    stg_subscription_docs,
-)
+from martkit.operators.documents import cast_by_role, explode_items, flatten_documents
 from martkit.operators.incremental import incremental_by_cursor
 from martkit.operators.quality import Check, quality_report
 from martkit.operators.setops import distinct_keys, seed_lookup
@@ -40,17 +34,6 @@ def test_cast_by_role_is_strict_for_keys_only(spark):
         cast_by_role(bad, {"k": ("key", "bigint")}).collect()
 
 
-def test_document_staging_drops_rows_without_keys(spark):
-    # made-up search and document-store exports
-    ev = spark.createDataFrame([('{"event_id": "e1", "user_id": "7", "event_at": "2026-01-01T00:00:00"}',),
-                                ('{"user_id": "8"}',)], "body string")
-    assert [r.event_id for r in stg_event_docs(ev).collect()] == ["e1"]
-    subs = spark.createDataFrame([('{"_id": "x", "subscription_id": "s1", "status": "ACTIVE", "mrr": 49.5, '
-                                   '"account": {"account_id": "a1"}}',), ('{"_id": "y"}',)], "body string")
-    rows = stg_subscription_docs(subs).collect()
-    assert [(r.subscription_id, r.account_id, r.subscription_status) for r in rows] == [("s1", "a1", "active")]
-
-
 def test_seed_lookup_and_distinct_keys(spark):
     df = spark.createDataFrame([("ViewItem",), ("search",), (None,)], "raw string")
     seed = spark.createDataFrame([("ViewItem", "view_item")], "raw_name string, canonical string")

@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.plans.documents import docs_cast_by_role, ingest_order_docs, latest_documents, order_doc_lines
+from martkit.plans.document_ingest import ingest_order_docs
+from martkit.plans.documents import docs_cast_by_role, latest_documents, order_doc_lines
 from martkit.plans.maintenance import microbatch
 from martkit.sinks import partitioned_write
 
@@ -40,7 +41,7 @@ def test_every_bad_document_is_quarantined(spark, tmp_path):
     staged = ingest_order_docs(spark, str(tmp_path / "export"), str(tmp_path / "out"))
     assert [(r.raw_document_id, r.total_amount) for r in staged.collect()] == [("a", None)]
     reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "out" / "quarantine_order_docs")).collect())
-    assert reasons == ["_id absent or null"] * 2 + ["unparsable document"] * 2
+    assert reasons == ["_id absent"] * 2 + ["unparsable document"] * 2
 
 
 def test_documents_are_typed_strictly(spark):
