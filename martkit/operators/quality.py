@@ -175,10 +175,14 @@ def check_freshness(sources: dict[str, tuple[DataFrame, str]], as_of: str, warn_
     for p in parts[1:]:
         out = out.unionByName(p)
     age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), t)
+
+    def older_than(seconds: int) -> Column:  # to the microsecond, unlike the age in whole seconds
+        return F.col("max_loaded_at") < t - F.expr(f"INTERVAL {seconds} SECONDS")
+
     return (out.withColumn("age_seconds", age)
             .withColumn("status", F.when(F.col("max_loaded_at").isNull(), F.lit("error"))
-                        .when(F.col("age_seconds") > error_after_seconds, F.lit("error"))
-                        .when(F.col("age_seconds") > warn_after_seconds, F.lit("warn"))
+                        .when(older_than(error_after_seconds), F.lit("error"))
+                        .when(older_than(warn_after_seconds), F.lit("warn"))
                         .otherwise(F.lit("pass"))))
 
 

@@ -268,17 +268,6 @@ def invoice_plan_at_date(invoices: DataFrame, feed: DataFrame) -> DataFrame:
                          F.lower("status").alias("subscription_status"), F.col("monthly_amount").alias("plan_amount"))
 
 
-def trailing_window(df: DataFrame, date_col: str, days: int, as_of: str) -> DataFrame:
-    """Rows dated on or after ``as_of - days`` (no upper bound), as a refresh window."""
-    return df.where(F.col(date_col) >= F.date_sub(F.lit(as_of).cast("date"), days))
-
-
-def current_mrr(mrr_history: DataFrame, as_of: str, current_col: str = "is_current") -> DataFrame:
-    """Publish the current rows of an MRR history, stamped with the refresh time."""
-    return (mrr_history.where(F.coalesce(F.col(current_col), F.lit(False)))
-            .withColumn("refreshed_at", F.lit(as_of).cast("timestamp_ntz")))
-
-
 def subscription_history(feed: DataFrame) -> DataFrame:
     """All versions as a history table with ``valid_from`` / ``valid_to``."""
     v = subscription_versions(feed.select("subscription_id", "account_id", "plan_id", "status",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martkit.functions import MONEY, clean_lower
 from martkit.operators.gates import RowTest, accepted, found_in, run_table_tests, stacked, stop_on_errors, unique
 from martkit.operators.quality import (
+    assert_contract,
     check_accepted_values,
     check_expression,
     check_fanout,
@@ -153,10 +154,18 @@ def check_revenue_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_expression(fct, F.col("gross_revenue") >= 0).select("order_id", "gross_revenue")
 
 
-def enforce_orders_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published order fact checked against its contract, one row per rule."""
-    return enforce_contract(build_fct_orders(spark, data_dir), ORDER_FACT_CONTRACT,
-                            not_null=["order_id", "customer_id", "gross_revenue"])
+def enforce_orders_contract(spark: SparkSession, data_dir: str, stop: bool = False) -> DataFrame:
+    """Check the order fact against its contract, one row per rule, and publish it only if it keeps them
+    all. With ``stop``, as a build calls it, a broken rule also ends the run."""
+    root = new_run_dir(spark, "enforce_orders_contract")
+    candidate = materialize_table(build_fct_orders(spark, data_dir), f"{root}/candidate")
+    report = materialize_table(enforce_contract(candidate, ORDER_FACT_CONTRACT, not_null=["order_id", "customer_id", "gross_revenue"]),
+                               f"{root}/contract_report")
+    if stop:
+        assert_contract(report)
+    if report.where(~F.col("passed")).isEmpty():
+        materialize_table(candidate, f"{root}/fct_orders")
+    return report
 
 
 def check_orders_merge_key(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -287,8 +296,8 @@ with m as (select 'app_events' as source_name, max(event_ingested_at) as max_loa
 a as (select *, cast(trunc((epoch_us(timestamp '2026-04-01 06:00:00') - epoch_us(max_loaded_at)) / 1000000) as bigint)
         as age_seconds from m)
 select source_name, max_loaded_at, age_seconds,
-  case when max_loaded_at is null then 'error' when age_seconds > 86400 then 'error'
-       when age_seconds > 21600 then 'warn' else 'pass' end as status
+  case when max_loaded_at is null or max_loaded_at < timestamp '2026-04-01 06:00:00' - interval 24 hour then 'error'
+       when max_loaded_at < timestamp '2026-04-01 06:00:00' - interval 6 hour then 'warn' else 'pass' end as status
 from a
 """
 

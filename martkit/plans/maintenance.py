@@ -33,7 +33,6 @@ from martkit.plans.events import events_daily, unique_events
 from martkit.plans.retail import current_orders, line_amount, stg_order_items
 from martkit.session import new_run_dir
 from martkit.sinks import (
-    append_rows,
     file_export,
     materialize_table,
     overwrite_partitions,
@@ -187,11 +186,16 @@ def subscription_status_snapshot(spark: SparkSession, data_dir: str) -> DataFram
 # Events: cursor loads, date replacement, partition overwrite, microbatches
 # ---------------------------------------------------------------------------------------------
 
+EVENT_COLUMNS = [f.split(" ")[0] for f in RAW_SCHEMAS["app_events"].split(", ")]
+
+
 def staged_unique_events(events: DataFrame) -> DataFrame:
-    """Each event once with cleaned name and platform and its event date."""
-    ev = unique_events(events, ["user_id", "session_id", "event_at", "event_name", "platform"])
+    """Each event once with cleaned name and platform, its event date and any columns that the source
+    has gained."""
+    gained = [c for c in events.columns if c not in EVENT_COLUMNS]
+    ev = unique_events(events, ["user_id", "session_id", "event_at", "event_name", "platform", *gained])
     return ev.select("event_id", "user_id", "session_id", "event_at", clean_lower("event_name").alias("event_name"),
-                     clean_lower("platform").alias("platform"), F.to_date("event_at").alias("event_date"))
+                     clean_lower("platform").alias("platform"), F.to_date("event_at").alias("event_date"), *gained)
 
 
 def load_events_by_cursor(spark: SparkSession, target_path: str, source: DataFrame,
@@ -376,12 +380,20 @@ def session_microbatch_backfill(spark: SparkSession, data_dir: str, begin: str =
 # Appends, schema evolution, additive totals, retention
 # ---------------------------------------------------------------------------------------------
 
-def append_daily_batches(df: DataFrame, target_path: str, batch_col: str) -> None:
-    """Append each batch (one value of ``batch_col``) to the target without deduplication.
-    All batches go out in one append job, each into its own folder, so every batch lands
-    exactly once and a batch can be replayed or dropped on its own. Rebalancing spreads a very
-    large batch over several tasks."""
-    append_rows(df.hint("rebalance", batch_col), target_path, [batch_col])
+def append_daily_batches(df: DataFrame, target_path: str, batch_col: str, batches_per_job: int = 31) -> None:
+    """Append each batch (one date of ``batch_col``) to the target in order, without deduplication.
+
+    Consecutive batches go out together, each into its own folder, and are then logged as loaded. A load
+    that was stopped goes on with the first batches that aren't logged and replaces what it left of
+    them. Rebalancing spreads a very large batch over several tasks."""
+    spark, log_path = df.sparkSession, f"{target_path}._loaded"
+    loaded = {r[0] for r in spark.read.parquet(log_path).collect()} if path_exists(spark, log_path) else set()
+    waiting = sorted({r[0] for r in df.select(batch_col).distinct().collect()} - loaded)
+    for first in range(0, len(waiting), batches_per_job):
+        batches = waiting[first:first + batches_per_job]
+        rows = df.where(F.col(batch_col).between(F.lit(batches[0]), F.lit(batches[-1])) & F.col(batch_col).isin(batches))
+        overwrite_partitions(rows.hint("rebalance", batch_col), target_path, [batch_col])
+        spark.createDataFrame([(b,) for b in batches], f"{batch_col} date").coalesce(1).write.mode("append").parquet(log_path)
 
 
 def events_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +401,7 @@ def events_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_raw(spark, data_dir, "app_events")
     path = f"{new_run_dir(spark, 'events_append_load')}/raw_events"
     append_daily_batches(events.withColumn("load_date", F.to_date("event_ingested_at")), path, "load_date")
-    return spark.read.parquet(path).select(*[f.split(" ")[0] for f in RAW_SCHEMAS["app_events"].split(", ")])
+    return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 
 def append_new_columns(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-01 00:00:00") -> DataFrame:
@@ -421,24 +433,35 @@ def additive_counts_merge(spark: SparkSession, data_dir: str, cutoff: str = "202
                                             ["event_count", "user_events"]), path)
 
 
-def events_retention_rollup(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01", keep_days: int = 30) -> DataFrame:
-    """Keep recent events in detail and replace older ones by a daily summary per cleaned name.
-    Summaries for dates already summarised are replaced, not added."""
-    root = new_run_dir(spark, "events_retention_rollup")
-    ev = unique_events(read_raw(spark, data_dir, "app_events"), ["user_id", "event_at", "event_name"]) \
-        .withColumn("event_date", F.to_date("event_at"))
-    kept, expired = split_by_age(ev, "event_date", as_of, keep_days)
-    summary = (expired.groupBy("event_date", clean_lower("event_name").alias("event_name"))
+def roll_up_expired(spark: SparkSession, detail_path: str, summary_path: str, as_of: str, keep_days: int) -> DataFrame:
+    """Move events older than ``keep_days`` from the detail table into the daily summary.
+
+    The summary is written first, replacing the dates that expire now, and the detail table only then
+    loses them. A run that is stopped in between can be repeated: it finds the same expired rows and
+    replaces the same dates. Returns the summary."""
+    detail, old = read_table(spark, detail_path), read_table(spark, summary_path)
+    kept, expired = split_by_age(detail.withColumn("event_date", F.to_date("event_at")), "event_date", as_of, keep_days)
+    summary = (unique_events(expired, ["user_id", "event_at", "event_name"])
+               .groupBy(F.to_date("event_at").alias("event_date"), clean_lower("event_name").alias("event_name"))
                .agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("user_count")))
-    summary_path = f"{root}/events_daily_summary"
-    if table_exists(spark, summary_path):
-        old = spark.read.parquet(summary_path)
-        summary = old.join(summary.select("event_date").distinct(), "event_date", "left_anti").unionByName(summary)
+    if old is not None:
+        summary = old.join(expired.select("event_date").distinct(), "event_date", "left_anti").unionByName(summary)
     out = materialize_table(summary, summary_path)
-    materialize_table(kept, f"{root}/events_detail")
+    materialize_table(kept.drop("event_date"), detail_path)
     return out
 
 
+def events_retention_rollup(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01", keep_days: int = 30) -> DataFrame:
+    """Two runs, a month apart, on one pair of tables: recent events stay in detail, older ones are
+    summarised per day and cleaned name."""
+    root = new_run_dir(spark, "events_retention_rollup")
+    detail, summary = f"{root}/events_detail", f"{root}/events_daily_summary"
+    materialize_table(read_raw(spark, data_dir, "app_events"), detail)
+    month_ago = (dt.date.fromisoformat(as_of) - dt.timedelta(days=30)).isoformat()
+    roll_up_expired(spark, detail, summary, month_ago, keep_days)
+    return roll_up_expired(spark, detail, summary, as_of, keep_days)
+
+
 # ---------------------------------------------------------------------------------------------
 # Writers and exports
 # ---------------------------------------------------------------------------------------------

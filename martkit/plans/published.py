@@ -83,7 +83,7 @@ from o join l using (order_id) left join r using (order_id)
 """
 
 CURRENT_MRR_SQL = """
-select account_id, subscription_id, case when lower(status) = 'active' then coalesce(monthly_amount, 0) else 0 end as mrr,
+select account_id, subscription_id, case when lower(status) = 'active' then coalesce(f.monthly_amount, 0) else 0 end as mrr,
        lower(status) as status, lower(plan_name) as plan_name, cast(updated_at as date) as effective_date
 from (select * from subscription_feed qualify row_number() over (partition by subscription_id order by updated_at desc) = 1) f
 left join billing_plans p using (plan_id)

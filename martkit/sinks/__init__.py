@@ -8,7 +8,7 @@ write leaves that one in place.
 
 from __future__ import annotations
 
-import uuid
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.sinks.versions import folder, materialize_table, read_table
 
-__all__ = ["append_rows", "compute_statistics", "file_export", "materialize_table", "materialize_view", "overwrite_partitions",
+__all__ = ["analyze_table", "append_rows", "file_export", "materialize_table", "materialize_view", "overwrite_partitions",
            "partitioned_write", "path_exists", "read_table", "table_exists", "table_stats"]
 
 
@@ -103,8 +103,7 @@ def table_stats(spark: SparkSession, tables: dict[str, str], analyze: bool = Tru
     """Row count, column count and number of data files per parquet table.
 
     Counts come from one aggregate per table over ``_metadata.file_path``; with ``analyze`` the
-    optimizer's statistics are computed too (``ANALYZE TABLE ... COMPUTE STATISTICS``) through a
-    temporary catalog table over the same files."""
+    optimizer's statistics are computed too and stay in the catalog (see ``analyze_table``)."""
     parts = []
     for name, path in tables.items():
         df = spark.read.parquet(path)
@@ -114,20 +113,20 @@ def table_stats(spark: SparkSession, tables: dict[str, str], analyze: bool = Tru
                      .select(F.lit(name).alias("table_name"), "row_count", F.lit(ncols).alias("column_count"),
                              "file_count"))
         if analyze:
-            compute_statistics(spark, path)
+            analyze_table(spark, name, path)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def compute_statistics(spark: SparkSession, path: str) -> dict:
-    """Compute optimizer statistics for the parquet folder at ``path`` and return them."""
-    name = f"stats_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    try:
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Statistics'").collect()
-        return {"statistics": rows[0]["data_type"] if rows else None}
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+def analyze_table(spark: SparkSession, name: str, path: str) -> str:
+    """Compute the optimizer's statistics, columns included, for the parquet files at ``path``.
+
+    They belong to an external catalog table over these files, which stays. Its name, returned here, is
+    ``name`` and a mark of the path; queries that read it by that name are planned with the statistics
+    where ``spark.sql.cbo.enabled`` or ``spark.sql.cbo.planStats.enabled`` is on."""
+    known = f"{name}_{zlib.crc32(path.encode()):08x}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {known} USING parquet LOCATION '{path}'")
+    spark.sql(f"ANALYZE TABLE {known} COMPUTE STATISTICS FOR ALL COLUMNS")
+    return known

@@ -9,7 +9,6 @@ from martkit.operators.documents import cast_by_role, explode_items, flatten_doc
 from martkit.operators.incremental import incremental_by_cursor
 from martkit.operators.quality import Check, quality_report
 from martkit.operators.setops import distinct_keys, seed_lookup
-from martkit.plans.billing import current_mrr, trailing_window
 
 
 def test_flatten_and_explode_documents(spark):
@@ -55,9 +54,7 @@ def test_incremental_by_cursor_reads_from_the_cursor(spark):
     assert incremental_by_cursor(None, source, "t", "k").count() == 4
 
 
-def test_windows_and_check_where(spark):
+def test_check_where(spark):
     df = spark.createDataFrame([(dt.date(2026, 3, 1), True), (dt.date(2026, 3, 30), None)], "d date, is_current boolean")
-    assert trailing_window(df, "d", 7, "2026-03-31").count() == 1
-    assert current_mrr(df, "2026-03-31 06:00:00").count() == 1
     rep = quality_report([Check("only_recent", df, where=F.col("d") > F.lit("2026-03-15").cast("date"))]).first()
     assert (rep.failures, rep.status) == (1, "error")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martkit.plans.document_ingest import ingest_order_docs
 from martkit.plans.documents import docs_cast_by_role, latest_documents, order_doc_lines
 from martkit.plans.maintenance import microbatch
-from martkit.sinks import partitioned_write
+from martkit.sinks import partitioned_write, read_table
 
 
 def test_microbatch_fills_the_gap_before_a_later_backfill(spark, tmp_path):
@@ -40,7 +40,7 @@ def test_every_bad_document_is_quarantined(spark, tmp_path):
     (folder / "part.json").write_text('{"_id": "a", "sale_id": "1", "total_amount": "1e20"}\n{"sale_id": "2"}\n{"sale_id": "3"}\n{bad\n{worse\n')
     staged = ingest_order_docs(spark, str(tmp_path / "export"), str(tmp_path / "out"))
     assert [(r.raw_document_id, r.total_amount) for r in staged.collect()] == [("a", None)]
-    reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "out" / "quarantine_order_docs")).collect())
+    reasons = sorted(r.reason for r in read_table(spark, str(tmp_path / "out" / "quarantine_order_docs")).collect())
     assert reasons == ["_id absent"] * 2 + ["unparsable document"] * 2
 
 
