@@ -47,6 +47,10 @@ class ChangeLog:
         found += [self.spark.read.parquet(*parts)] if parts else []
         return self.fold(found[0] if len(found) == 1 else found[0].unionByName(found[1])) if found else None
 
+    def changes(self, batch_id: int) -> DataFrame | None:
+        """What one batch recorded; None when it changed nothing."""
+        return self.spark.read.parquet(f"{self.path}/changes/{BATCH}{batch_id}") if batch_id in self._batches(0, batch_id) else None
+
     def _batches(self, base: int, last: int | None = None) -> list[int]:
         return sorted(b for b in numbered_folders(self.spark, f"{self.path}/changes", BATCH) if b >= base and (last is None or b <= last))
 

@@ -253,9 +253,10 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
             F.col("n.session_end").isNull().alias("dropped"))
         ended = before.where(~F.col("_again") & ~F.col("closed") & closed).select(*SESSION, F.lit(True).alias("closed"), F.lit(False).alias("dropped"))
         log.write(changed.unionByName(ended).withColumn("changed_in", F.lit(batch_id).cast("long")), batch_id)
-        _write_batch(spark.read.parquet(f"{root}/sessions/changes/batch_id={batch_id}").where("closed").select(*SESSION, "dropped"),
-                     f"{root}/closed", batch_id)
         cut.unpersist()
+        recorded = log.changes(batch_id)
+        if recorded is not None:
+            _write_batch(recorded.where("closed").select(*SESSION, "dropped"), f"{root}/closed", batch_id)
 
     return run_available(stream, handle, checkpoint)
 

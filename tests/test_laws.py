@@ -177,8 +177,8 @@ def test_incremental_reruns_change_nothing(spark, sf, tmp_path):
     path = str(tmp_path / "fct_orders")
     early = orders.where(F.col("updated_at") < F.lit("2026-01-01").cast("timestamp_ntz"))
     maintenance.refresh_order_fact(spark, path, early, lines, products)
-    once = spark.createDataFrame(maintenance.refresh_order_fact(spark, path, orders, lines, products).collect(),
-                                 spark.read.parquet(path).schema)
+    once = maintenance.refresh_order_fact(spark, path, orders, lines, products)
+    once = spark.createDataFrame(once.collect(), once.schema)
     twice = maintenance.refresh_order_fact(spark, path, orders, lines, products)
     assert _same(once, twice)
 

@@ -9,6 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.sinks.changelog import ChangeLog
 from martkit.streaming import jobs
 
 
@@ -93,7 +94,7 @@ def test_session_table_totals_page_views(spark, tmp_path):
 def test_sessionize_recuts_with_late_events(spark, tmp_path):
     out = _run_in_two_parts(spark, tmp_path, jobs.stream_sessionize)
     got = sorted((r.user_id, r.session_start, r.session_end, r.event_count)
-                 for r in jobs.read_state(spark, f"{out}/sessions").collect())
+                 for r in jobs.gap_sessions_table(spark, out).collect())
     assert got == sorted([(1, t(1, 9), t(1, 10), 3), (1, t(2, 12), t(2, 12, 30), 2), (2, t(1, 10), t(1, 10), 1),
                           (3, t(1, 23), t(1, 23), 1)])
 
@@ -117,5 +118,33 @@ def test_current_mrr_keeps_newest_version(spark, tmp_path):
         jobs.current_mrr_refresh(jobs.read_stream(spark, os.path.join(feed, "part*", "*.parquet"),
                                                   jobs.FEED_SCHEMA, 1), out, ckpt)
     got = {r.subscription_id: (r.plan_id, r.subscription_status, r.is_active, r.is_committed)
-           for r in jobs.read_state(spark, out).collect()}
+           for r in jobs.current_mrr_table(spark, out).collect()}
     assert got == {"s1": ("p2", "active", True, True), "s2": ("p1", None, False, False)}
+
+
+def test_sessions_are_emitted_when_they_close(spark, tmp_path):
+    out = _run_in_two_parts(spark, tmp_path, jobs.stream_sessionize)
+    emitted = sorted(((r.batch_id, r.user_id, r.session_start, r.event_count, r.dropped)
+                      for r in spark.read.parquet(f"{out}/closed").collect()), key=str)
+    # The late event e8 changes a session that was emitted before.
+    assert emitted == [(0, 1, t(1, 9), 2, False), (1, 2, t(1, 10), 1, False), (2, 1, t(1, 9), 3, False),
+                       (2, 1, t(2, 12), 2, False), (2, 3, t(1, 23), 1, False)]
+    # Nothing new: the same rows again, in a file of their own.
+    spark.createDataFrame([r + (None,) for r in FILES[2]], jobs.EVENT_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "feed" / "part9"))
+    jobs.stream_sessionize(jobs.read_stream(spark, str(tmp_path / "feed" / "part*" / "*.parquet"), jobs.EVENT_SCHEMA), out, str(tmp_path / "ckpt"))
+    assert spark.read.parquet(f"{out}/closed").count() == len(emitted)
+
+
+def test_dedup_forgets_after_the_delay(spark, tmp_path):
+    out = _run_in_two_parts(spark, tmp_path, lambda s, path, ckpt: jobs.stream_dedup_within(s, path, ckpt, days=3))
+    assert sorted(r.event_id for r in jobs.read_event_table(spark, out).collect()) == [f"e{i}" for i in range(1, 9)]
+
+
+def test_change_log_stays_small_and_replays_change_nothing(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), compact_every=3)
+    for batch in range(14):
+        rows = spark.createDataFrame([(batch % 2, batch), (9, 0)], "k int, v int")
+        log.write(rows, batch)
+        log.write(rows, batch)
+    assert sorted(map(tuple, log.read().collect())) == [(0, 12), (1, 13), (9, 0)]
+    assert len(os.listdir(tmp_path / "log" / "changes")) <= 12
