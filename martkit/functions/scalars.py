@@ -149,7 +149,11 @@ def is_valid_plan_code(c: str | Column) -> Column:
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Make the validators callable from SQL as ``is_positive_int(x)`` and ``is_valid_plan_code(x)``."""
+    """Make the validators callable from SQL as ``is_positive_int(x)`` and ``is_valid_plan_code(x)``, and
+    the share of a monthly amount that falls on some days of a month as ``prorated_amount(amount, days,
+    month)``, rounded to cents with halves away from zero."""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION prorated_amount(amount DECIMAL(18,2), days INT, month DATE) RETURNS DECIMAL(18,2) "
+              "RETURN CAST(ROUND(amount * days / DAY(LAST_DAY(month)), 2) AS DECIMAL(18,2))")
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION is_positive_int(value STRING) RETURNS BOOLEAN "
               f"RETURN value RLIKE '{POSITIVE_INT_PATTERN.replace(chr(92), chr(92) * 2)}'")
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION is_valid_plan_code(value STRING) RETURNS BOOLEAN "
