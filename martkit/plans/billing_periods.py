@@ -53,6 +53,7 @@ a as (select *, date_trunc('month', day) as month, day - cast(row_number() over
         partition by subscription_id, account_id, plan_id, monthly_amount, date_trunc('month', day) order by day) as int) as run
       from d where lower(status) = 'active')
 select subscription_id, account_id, plan_id, min(day) as period_start, max(day) as period_end, cast(count(*) as int) as billable_days,
-       monthly_amount, cast(round(monthly_amount * count(*) / day(last_day(month)), 2) as decimal(18,2)) as prorated_amount
+       monthly_amount, cast(sign(monthly_amount) * ((cast(abs(monthly_amount) * 100 as bigint) * count(*) * 2 + day(last_day(month)))
+                                                    // (2 * day(last_day(month)))) / 100.0 as decimal(18,2)) as prorated_amount
 from a group by subscription_id, account_id, plan_id, monthly_amount, month, run
 """
