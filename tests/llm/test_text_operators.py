@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martkit.llm import (bpe, decontamination, language, line_dedup, packing, quality, queries, repeats, sharding,
+from martkit.llm import (bpe, columns, decontamination, language, line_dedup, packing, quality, queries, repeats, sharding,
                          similarity, toxicity)
 from martkit.llm.components import connected_components
 
@@ -57,6 +58,15 @@ def test_bpe_matches_tiktoken_and_decodes_to_the_text(spark, ranks):
     assert bpe.encode(all_empty(frame(spark, texts)), ranks).count() == 0
 
 
+def test_workers_release_what_earlier_stages_built(spark, ranks):
+    bpe.encode(spark.range(8).selectExpr("'some text' AS text"), ranks).collect()
+
+    def held(batches):
+        yield from (pa.record_batch([pa.array([len(columns._built)] * b.num_rows)], ["n"]) for b in batches)
+
+    assert {r.n for r in columns.map_arrow(spark.range(8), held, "n long").collect()} == {0}
+
+
 def test_bpe_merges_a_random_vocabulary_like_the_plain_rule():
     rng = random.Random(5)
     ranks = {bytes([i]): i for i in range(256)}
