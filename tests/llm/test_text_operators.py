@@ -280,6 +280,27 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, width, limit, hot):
     assert similarity.similar_groups(all_empty(df), width=width, similarity=limit).count() == 0
 
 
+def test_near_copies_are_compared_with_a_typical_text(spark, monkeypatch):
+    rng = random.Random(5)
+    base = made_up(1, seed=5, size=300, words=900)[0].split()[:150]
+    texts = [" ".join(base)]
+    for i in range(300):  # made-up near copies: one or two words of the same text replaced
+        words = list(base)
+        for k in rng.sample(range(len(words)), rng.randint(1, 2)):
+            words[k] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    compared, similar = [], similarity._similar
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return similar(pairs, *more)
+
+    monkeypatch.setattr(similarity, "_similar", counted)
+    got = similarity.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=3, similarity=0.9)
+    assert {r.component_id for r in got.collect()} == {0}
+    assert compared[1] < len(texts)
+
+
 def test_connected_components(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(100 - i, 200) for i in range(9)] + [(7, 7), (None, 3), (300, 301), (301, 300)]
     got = {r.id: r.root for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
