@@ -45,7 +45,13 @@ def _batch_dates(df: DataFrame, col: str = "event_date") -> list:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ("batch_id",)) -> None:
-    """Write one micro-batch's output under its batch id, replacing that batch's earlier output."""
+    """Write one micro-batch's output under its batch id, replacing that batch's earlier output.
+
+    Rows are dealt by range of their partition, so each task writes few folders. There are at most as
+    many files as dates and tasks together, and a date with most of the rows is shared by several tasks."""
+    by = [c for c in partition_by if c != "batch_id"]
+    if by:
+        df = df.repartitionByRange(*by, F.xxhash64(*df.columns))
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
@@ -234,6 +240,7 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
         if known is None:
             known = spark.createDataFrame([], "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
                                               "event_count bigint, closed boolean, dropped boolean, changed_in bigint")
+        known = known.persist()
         first = fresh.groupBy("user_id").agg(F.min("event_at").alias("_first"))
         touched = (known.join(first, "user_id").where(F.col("session_end") >= F.col("_first") - gap)
                    .groupBy("user_id").agg(F.min("session_start").alias("_start")))
@@ -254,6 +261,7 @@ def stream_sessionize(stream: DataFrame, root: str, checkpoint: str, gap_minutes
         ended = before.where(~F.col("_again") & ~F.col("closed") & closed).select(*SESSION, F.lit(True).alias("closed"), F.lit(False).alias("dropped"))
         log.write(changed.unionByName(ended).withColumn("changed_in", F.lit(batch_id).cast("long")), batch_id)
         cut.unpersist()
+        known.unpersist()
         recorded = log.changes(batch_id)
         if recorded is not None:
             _write_batch(recorded.where("closed").select(*SESSION, "dropped"), f"{root}/closed", batch_id)

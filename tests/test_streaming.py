@@ -148,3 +148,13 @@ def test_change_log_stays_small_and_replays_change_nothing(spark, tmp_path):
         log.write(rows, batch)
     assert sorted(map(tuple, log.read().collect())) == [(0, 12), (1, 13), (9, 0)]
     assert len(os.listdir(tmp_path / "log" / "changes")) <= 12
+
+
+def test_a_batch_writes_few_files_per_date(spark, tmp_path):
+    # made-up events: 40 on each of 30 days, and 2,000 more on one of them
+    rows = [(f"e{i}", i % 50, t(1 + i % 30 if i < 1200 else 9, 9), t(30, 10), "login", "web", None, None) for i in range(3200)]
+    spark.createDataFrame(rows, jobs.EVENT_SCHEMA).write.parquet(str(tmp_path / "feed"))
+    jobs.event_stream_ingest(jobs.read_stream(spark, str(tmp_path / "feed"), jobs.EVENT_SCHEMA), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    files = list((tmp_path / "out").rglob("*.parquet"))
+    assert len(files) <= 30 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert jobs.read_event_table(spark, str(tmp_path / "out")).count() == 3200
