@@ -172,6 +172,30 @@ def test_repeated_passages_are_removed(spark, width):
     assert repeats.drop_repeats(all_empty(df)).count() == 0
 
 
+def test_few_windows_of_edited_copies_are_compared_one_by_one(spark, monkeypatch):
+    width, rng, rows = 400, random.Random(9), Counter()
+    base = made_up(1, seed=12, size=600)[0]
+    texts = [base]
+    for _ in range(12):  # made-up copies, each with three changed bytes
+        copy = list(base)
+        for at in rng.sample(range(len(base)), 3):
+            copy[at] = "#"
+        texts.append("".join(copy))
+    stage = repeats.staged
+
+    def counted(df, job):
+        table = stage(df, job)
+        rows[job] += table.count()
+        return table
+
+    monkeypatch.setattr(repeats, "staged", counted)
+    found = {r.doc_id: r.n_removed for r in repeats.drop_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    seen = Counter(t[i:i + width] for t in texts for i in range(len(t) - width + 1))
+    for k, t in enumerate(texts):
+        assert found[k] == len({j for i in range(len(t) - width + 1) if seen[t[i:i + width]] > 1 for j in range(i, i + width)})
+    assert sum(rows.values()) < len(seen) / 2
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rng = random.Random(2)
     rows = [(i // 2 if i % 5 else None, rng.choice([None, 0, 1, 5, 90])) for i in range(2000)]
