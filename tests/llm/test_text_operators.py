@@ -109,6 +109,19 @@ def test_packed_files_give_back_every_document(spark):
     assert packing.read_sequences(spark, packing.write_sequences(all_empty(df), path)).count() == 0
 
 
+def test_a_word_is_encoded_once_with_any_case_and_punctuation():
+    path = queries.tokenizer_file(queries.WORD_TOKENIZER)
+    with open(path, encoding="utf-8") as file:
+        tokenizer = packing.ChunkedTokenizer(file.read())
+    texts = ["Grendolim, grendolim (GRENDOLIM) grendolim!\ngrendolim", "été İÉTÉ été's", "a<|endoftext|>grendolim 中文, x", "", None]
+    encode = Tokenizer.from_file(path).encode
+    want = [[*encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    for given in (texts, texts[::-1]):
+        found = tokenizer.encode(pa.array(given), 1)
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [want[texts.index(t)] for t in given]
+    assert {w for w in tokenizer.by_word.words if "gren" in w} == {"grendolim"}
+
+
 def test_items_are_found_by_exact_containment(spark):
     texts = made_up(60, seed=1, size=300, words=3000)
     items = [" ".join(t.split()[k:k + size]) for k, (t, size) in enumerate(zip(texts, [5, 8, 20, 40, 60] * 12, strict=True))]
