@@ -84,6 +84,29 @@ def test_bpe_merges_a_random_vocabulary_like_the_plain_rule():
         assert bpe.merge(piece, ranks) == ([ranks[piece]] if piece in ranks else [ranks[p] for p in parts])
 
 
+def test_bpe_merges_many_new_pieces_together_like_each_alone():
+    rng = random.Random(6)
+    ranks = {bytes([i]): i for i in range(256)}
+    for _ in range(300):  # tokens in any order, so that merges can lower the next rank
+        ranks.setdefault(bytes(rng.choices(b"abc", k=rng.randint(2, 5))), len(ranks) + rng.randint(0, 90) * 1000)
+    pieces = [bytes(rng.choices(b"abcd\0", (9, 9, 9, 1, 1), k=rng.randint(1, 40))) for _ in range(3000)]
+    pieces = [piece for piece in pieces if piece not in ranks]
+    together = bpe.Merger(ranks).merge(pieces)
+    assert [ids.tolist() for ids in np.split(together.values, together.offsets[1:-1])] == [bpe.merge(piece, ranks) for piece in pieces]
+    assert bpe.Merger(ranks).merge([]).offsets.tolist() == [0]
+
+
+def test_bpe_encodes_groups_of_texts_like_each_alone(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "TOGETHER", 20)
+    monkeypatch.setattr(bpe, "GROUP_SIZE", 500)
+    rng = random.Random(9)
+    known = tiktoken.Encoding("known", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(ranks), special_tokens={})
+    spaced = ["".join(rng.choices(["a", "Bc", "é", "7", "'s", ",", " ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c"], k=12)) for _ in range(2000)]
+    texts = [*made_up(60, seed=8), *ODD_TEXTS, *spaced]
+    encoded = pa.concat_arrays(bpe.Encoder(bpe.read_ranks(ranks)).encode(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [known.encode_ordinary(text or "") for text in texts]
+
+
 def test_packed_files_give_back_every_document(spark):
     path = queries.tokenizer_file(queries.WORD_TOKENIZER)
     texts = ODD_TEXTS + made_up(40, seed=3)
